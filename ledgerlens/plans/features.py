@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.resolve import (
-    canonical_staging, current_accounts, current_customers, distinct_rows, latest_per_key, one_per_id)
+    CURRENT_ACCOUNTS_CTE, CURRENT_CUSTOMERS_CTE, canonical_staging, current_accounts, current_customers, distinct_rows, latest_per_key, one_per_id)
 from ledgerlens.operators.velocity import RangeAgg, velocity_windows
 from ledgerlens.sources.tables import Tables
 
@@ -479,3 +479,224 @@ def segment_features_frame(t: Tables, as_of: str = AS_OF) -> DataFrame:
 def segment_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The behaviour features per current customer used by the principal-component segmentation."""
     return segment_features_frame(Tables(spark, root), as_of)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_DOUBLE_AMOUNT = "CAST(transaction_amount AS DOUBLE)"
+
+FRAUD_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE},
+t AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM txn_fact),
+w AS (SELECT t.*,
+        count(*) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
+                       RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS txns_last_24h,
+        count(*) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
+                       RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS txns_last_1h,
+        sum(amount) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
+                          RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS amount_last_24h,
+        avg(amount) OVER (PARTITION BY account_key) AS cust_avg_amount,
+        coalesce(stddev_samp(amount) OVER (PARTITION BY account_key), 0) AS cust_stddev_amount
+      FROM t)
+SELECT w.transaction_key, w.account_key, w.amount AS transaction_amount,
+       CAST(coalesce(w.is_international, false) AS INTEGER) AS is_international,
+       CASE WHEN w.amount > 5000 THEN 1 ELSE 0 END AS is_high_value,
+       hour(w.transaction_timestamp) AS txn_hour,
+       CASE WHEN hour(w.transaction_timestamp) BETWEEN 0 AND 5 THEN 1 ELSE 0 END AS is_late_night,
+       CASE WHEN dayofweek(w.transaction_timestamp) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       CASE w.channel WHEN 'Online Banking' THEN 0 WHEN 'Mobile App' THEN 1 WHEN 'ATM' THEN 2 WHEN 'Branch' THEN 3
+                      WHEN 'Point of Sale' THEN 4 ELSE 0 END AS channel_encoded,
+       CASE w.transaction_type WHEN 'DEBIT' THEN 0 WHEN 'CREDIT' THEN 1 WHEN 'TRANSFER' THEN 2 WHEN 'WITHDRAWAL' THEN 3
+                               WHEN 'DEPOSIT' THEN 4 WHEN 'PAYMENT' THEN 5 ELSE 0 END AS txn_type_encoded,
+       w.txns_last_24h, w.txns_last_1h, w.amount_last_24h, w.cust_avg_amount, w.cust_stddev_amount,
+       (w.amount - w.cust_avg_amount) / (w.cust_stddev_amount + 0.01) AS amount_zscore,
+       CAST(coalesce(c.credit_score, 700) AS INTEGER) AS credit_score,
+       coalesce(c.customer_tenure_years, 5.0) AS customer_tenure_years,
+       CASE c.risk_rating WHEN 'HIGH' THEN 0 WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 ELSE 1 END AS risk_rating_encoded
+FROM w LEFT JOIN current_customers c ON c.customer_key = w.customer_key"""
+
+FRAUD_TRAINING_FRAME_SQL = f"""
+WITH f AS ({FRAUD_FEATURES_SQL})
+SELECT f.* EXCLUDE (account_key), CASE WHEN t.is_fraud THEN 1 ELSE 0 END AS is_fraud
+FROM f JOIN txn_fact t USING (transaction_key)"""
+
+
+def _enc(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN -1 ELSE CAST(dense_rank() OVER (PARTITION BY {col} IS NULL ORDER BY {col}) - 1"
+            f" AS INTEGER) END")
+
+
+ANOMALY_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE},
+t AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM txn_fact),
+w AS (SELECT t.*,
+        count(*) OVER (PARTITION BY customer_key ORDER BY transaction_timestamp
+                       RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS transactions_last_hour,
+        sum(amount) OVER (PARTITION BY customer_key ORDER BY transaction_timestamp
+                          RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS amount_last_24h,
+        avg(amount) OVER (PARTITION BY customer_key ORDER BY transaction_timestamp, transaction_key
+                          ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS avg_amount_last_10_txn
+      FROM t),
+f AS (SELECT w.*, CAST(c.credit_score AS DOUBLE) AS cs, c.risk_rating, c.customer_segment, a.account_type,
+             a.account_balance, a.credit_limit
+      FROM w LEFT JOIN current_customers c ON c.customer_key = w.customer_key
+             LEFT JOIN current_accounts a ON a.account_key = w.account_key
+      WHERE w.transaction_timestamp >= TIMESTAMP '2024-07-01 00:00:00'),
+med AS (SELECT median(cs) AS m FROM f)
+SELECT transaction_key, transaction_id, customer_key, account_key, amount AS transaction_amount,
+       CAST(coalesce(is_international, false) AS INTEGER) AS is_international,
+       CAST(coalesce(is_high_value, false) AS INTEGER) AS is_high_value,
+       fraud_risk_score AS existing_fraud_score, transaction_timestamp,
+       hour(transaction_timestamp) AS transaction_hour, dayofweek(transaction_timestamp) + 1 AS day_of_week,
+       transactions_last_hour, amount_last_24h, avg_amount_last_10_txn,
+       amount / (avg_amount_last_10_txn + 1) AS amount_vs_avg_ratio,
+       amount / nullif(CAST(account_balance AS DOUBLE) + 1, 0) AS amount_vs_balance_ratio,
+       CASE WHEN hour(transaction_timestamp) < 6 OR hour(transaction_timestamp) > 22 THEN 1 ELSE 0 END AS is_unusual_hour,
+       CASE WHEN dayofweek(transaction_timestamp) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       coalesce(cs, med.m) AS credit_score, coalesce(CAST(credit_limit AS DOUBLE), 0.0) AS credit_limit,
+       {_enc('channel')} AS channel_encoded, {_enc('transaction_type')} AS transaction_type_encoded,
+       {_enc('account_type')} AS account_type_encoded, {_enc('risk_rating')} AS risk_rating_encoded,
+       {_enc('customer_segment')} AS customer_segment_encoded
+FROM f, med"""
+
+_ACCOUNT_TOTALS = """
+acc AS (SELECT customer_key, count(*) AS total_accounts, coalesce(sum(account_balance), 0) AS total_balance,
+               avg(CAST(account_balance AS DOUBLE)) AS avg_balance, coalesce(sum(credit_limit), 0) AS total_credit_limit,
+               CAST(max(account_type = 'SAV') AS INTEGER) AS has_savings,
+               CAST(max(account_type = 'DDA') AS INTEGER) AS has_checking,
+               CAST(max(account_type = 'LOAN') AS INTEGER) AS has_loan
+        FROM current_accounts GROUP BY customer_key)"""
+
+CUSTOMER_ANALYTICS_CTE = f"""{CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE}, {_ACCOUNT_TOTALS},
+customer_analytics AS (
+  SELECT c.cif_number, c.customer_full_name, c.customer_type, c.risk_rating, c.relationship_status, c.kyc_status,
+         c.credit_score, c.date_of_birth, ad.city, ad.state, acc.total_accounts, acc.total_balance, acc.avg_balance,
+         acc.total_credit_limit, date_diff('day', c.date_of_birth, DATE '2025-01-01') / 365.25 AS age
+  FROM current_customers c
+  LEFT JOIN (SELECT cif_number, city, state FROM cust_address WHERE is_primary_address) ad ON ad.cif_number = c.cif_number
+  LEFT JOIN acc ON acc.customer_key = c.customer_key)"""
+
+CUSTOMER_ANALYTICS_SQL = f"WITH {CUSTOMER_ANALYTICS_CTE} SELECT * FROM customer_analytics"
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE}, {_ACCOUNT_TOTALS}
+SELECT c.cif_number, c.customer_full_name, c.email, c.phone_number,
+       date_diff('day', c.date_of_birth, DATE '2025-01-01') / 365.25 AS customer_age,
+       CAST(date_diff('day', c.customer_since_date, DATE '2025-01-01') AS INTEGER) AS account_tenure_days,
+       coalesce(acc.total_accounts, 0) AS total_accounts, coalesce(acc.total_balance, 0) AS total_balance,
+       coalesce(acc.avg_balance, 0.0) AS avg_balance, coalesce(acc.total_credit_limit, 0) AS total_credit_limit,
+       coalesce(acc.has_savings, 0) AS has_savings, coalesce(acc.has_checking, 0) AS has_checking,
+       coalesce(acc.has_loan, 0) AS has_loan, c.gender, c.marital_status, ad.city, ad.state
+FROM current_customers c
+LEFT JOIN (SELECT DISTINCT cif_number, city, state FROM cust_address WHERE is_primary_address) ad ON ad.cif_number = c.cif_number
+LEFT JOIN acc ON acc.customer_key = c.customer_key"""
+
+CREDIT_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE},
+cif AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY cif_number ORDER BY customer_key DESC) AS rn
+                                    FROM current_customers) WHERE rn = 1),
+p AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY payment_id) AS rn FROM loan_payments) WHERE rn = 1),
+pa AS (SELECT cif_number, count(*) AS total_payments, avg(days_late) AS avg_days_late, max(days_late) AS max_days_late,
+              count(*) FILTER (WHERE days_late > 30) AS late_payment_count FROM p GROUP BY cif_number)
+SELECT a.application_id, a.cif_number, a.loan_type, a.requested_amount, a.debt_to_income_ratio,
+       a.credit_score_at_application, a.employment_status, a.collateral_type, a.is_default, c.customer_tenure_years,
+       c.risk_rating, c.age_band, pa.total_payments, pa.avg_days_late, pa.max_days_late, pa.late_payment_count,
+       CAST(a.requested_amount AS DOUBLE) / nullif(CAST(a.applicant_annual_income AS DOUBLE), 0) AS loan_to_income_ratio,
+       CASE WHEN a.collateral_type IS NULL THEN NULL WHEN a.collateral_type <> 'NONE' THEN 1 ELSE 0 END AS has_collateral,
+       CASE WHEN a.co_applicant_income IS NOT NULL THEN 1 ELSE 0 END AS has_coapplicant,
+       CASE WHEN pa.total_payments > 0 THEN pa.late_payment_count / pa.total_payments
+            WHEN pa.total_payments = 0 THEN 0.0 END AS payment_delinquency_rate
+FROM loan_applications a LEFT JOIN cif c ON c.cif_number = a.cif_number LEFT JOIN pa ON pa.cif_number = a.cif_number
+WHERE a.decision_status = 'APPROVED'"""
+
+_MONTH_X = "CAST(year(revenue_month) * 12 + month(revenue_month) AS DOUBLE)"
+
+CHURN_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE},
+r AS (SELECT DISTINCT * FROM revenue_monthly WHERE revenue_month >= DATE '2024-01-01'),
+ra AS (SELECT customer_key, avg(CAST(net_revenue AS DOUBLE)) AS avg_monthly_revenue,
+              stddev_samp(CAST(net_revenue AS DOUBLE)) AS revenue_volatility,
+              CASE WHEN regr_sxx(CAST(net_revenue AS DOUBLE), {_MONTH_X}) > 0
+                   THEN regr_slope(CAST(net_revenue AS DOUBLE), {_MONTH_X}) END AS revenue_trend_slope,
+              count(*) AS months_active FROM r GROUP BY customer_key),
+d AS (SELECT DISTINCT * FROM digital_daily WHERE activity_date >= DATE '2024-01-01'),
+da AS (SELECT customer_key, avg(digital_engagement_score) AS avg_engagement_score,
+              CAST(sum(total_login_count) AS BIGINT) AS total_logins_12m,
+              avg(mobile_login_count) / nullif(avg(total_login_count), 0) AS mobile_adoption_rate
+       FROM d GROUP BY customer_key),
+b AS (SELECT DISTINCT * FROM balance_daily WHERE snapshot_date >= DATE '2024-01-01'),
+ba AS (SELECT customer_key, avg(CAST(current_balance AS DOUBLE)) AS avg_balance,
+              stddev_samp(CAST(current_balance AS DOUBLE)) AS balance_volatility, avg(utilization_rate) AS avg_utilization,
+              count(*) FILTER (WHERE is_dormant) / count(*) AS dormancy_rate,
+              CAST(date_diff('day', max(snapshot_date), DATE '2025-01-01') AS INTEGER) AS days_since_last_activity
+       FROM b GROUP BY customer_key)
+SELECT c.customer_key, c.cif_number, c.credit_score, c.risk_rating, c.customer_segment, c.customer_tenure_years,
+       c.relationship_status, c.num_products, ra.avg_monthly_revenue, ra.revenue_volatility, ra.revenue_trend_slope,
+       ra.months_active, da.avg_engagement_score, da.total_logins_12m, da.mobile_adoption_rate, ba.avg_balance,
+       ba.balance_volatility, ba.avg_utilization, ba.dormancy_rate, ba.days_since_last_activity,
+       CASE WHEN coalesce(c.relationship_status = 'AT_RISK' AND (da.avg_engagement_score < 50 OR ba.dormancy_rate > 0.3), false)
+              OR coalesce(ba.days_since_last_activity > 90 AND da.total_logins_12m < 5, false) THEN 1 ELSE 0 END AS churned
+FROM current_customers c LEFT JOIN ra ON ra.customer_key = c.customer_key LEFT JOIN da ON da.customer_key = c.customer_key
+LEFT JOIN ba ON ba.customer_key = c.customer_key"""
+
+CUSTOMER_360_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE},
+r AS (SELECT customer_key, count(DISTINCT revenue_month) AS total_months,
+             avg(CAST(total_revenue AS DOUBLE)) AS avg_monthly_revenue,
+             avg(CAST(net_interest_income AS DOUBLE)) AS avg_net_interest_income,
+             avg(CAST(fee_revenue AS DOUBLE)) AS avg_fee_revenue, sum(total_revenue) AS total_revenue
+      FROM (SELECT DISTINCT * FROM revenue_monthly) GROUP BY customer_key),
+d AS (SELECT customer_key, avg(total_login_count) AS avg_daily_logins, avg(digital_engagement_score) AS avg_engagement_score,
+             avg(session_duration_minutes) AS avg_session_minutes,
+             CAST(sum(mobile_login_count) AS DOUBLE) / nullif(CAST(sum(total_login_count) AS DOUBLE), 0) AS mobile_pct,
+             CAST(sum(web_login_count) AS DOUBLE) / nullif(CAST(sum(total_login_count) AS DOUBLE), 0) AS web_pct,
+             count(DISTINCT activity_date) AS total_engagement_days
+      FROM (SELECT DISTINCT * FROM digital_daily) GROUP BY customer_key),
+a AS (SELECT customer_key, count(*) AS num_accounts, count(DISTINCT account_type) AS num_account_types,
+             CAST(max(account_type = 'DDA') AS INTEGER) AS has_dda, CAST(max(account_type = 'CRD') AS INTEGER) AS has_credit_card,
+             CAST(max(account_type = 'LOAN') AS INTEGER) AS has_loan
+      FROM current_accounts GROUP BY customer_key),
+b AS (SELECT customer_key, avg(CAST(current_balance AS DOUBLE)) AS avg_current_balance,
+             avg(utilization_rate) AS avg_utilization_rate, stddev_samp(CAST(current_balance AS DOUBLE)) AS balance_volatility,
+             max(current_balance) AS max_balance, count(*) FILTER (WHERE is_dormant) / count(*) AS dormant_snapshot_pct
+      FROM (SELECT DISTINCT * FROM balance_daily) GROUP BY customer_key),
+p AS (SELECT cif_number, count(*) AS total_payments, avg(days_late) AS avg_days_late,
+             count(*) FILTER (WHERE days_late > 30) / count(*) AS late_payment_rate, max(days_late) AS max_days_late
+      FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY payment_id) AS rn FROM loan_payments)
+            WHERE rn = 1) GROUP BY cif_number)
+SELECT c.customer_key, c.cif_number, c.customer_segment, c.risk_rating, c.relationship_status, c.age_band, c.customer_type,
+       c.credit_score, c.customer_tenure_years, r.total_months, r.avg_monthly_revenue, r.avg_net_interest_income,
+       r.avg_fee_revenue, r.total_revenue, d.avg_daily_logins, d.avg_engagement_score, d.avg_session_minutes, d.mobile_pct,
+       d.web_pct, d.total_engagement_days, a.num_accounts, a.num_account_types, a.has_dda, a.has_credit_card, a.has_loan,
+       b.avg_current_balance, b.avg_utilization_rate, b.balance_volatility, b.max_balance, b.dormant_snapshot_pct,
+       p.total_payments, p.avg_days_late, p.late_payment_rate, p.max_days_late
+FROM current_customers c LEFT JOIN r ON r.customer_key = c.customer_key LEFT JOIN d ON d.customer_key = c.customer_key
+LEFT JOIN a ON a.customer_key = c.customer_key LEFT JOIN b ON b.customer_key = c.customer_key
+LEFT JOIN p ON p.cif_number = c.cif_number"""
+
+SEGMENT_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE},
+r AS (SELECT customer_key, avg(CAST(net_revenue AS DOUBLE)) AS avg_monthly_revenue,
+             stddev_samp(CAST(net_revenue AS DOUBLE)) AS revenue_volatility, sum(CAST(net_revenue AS DOUBLE)) AS total_revenue
+      FROM (SELECT DISTINCT * FROM revenue_monthly WHERE revenue_month >= DATE '2024-01-01') GROUP BY customer_key),
+e AS (SELECT customer_key, avg(digital_engagement_score) AS avg_engagement_score, avg(total_login_count) AS avg_login_count,
+             CAST(sum(bill_pay_event_count + p2p_transfer_count + internal_transfer_count + external_transfer_count) AS BIGINT)
+               AS total_transactions
+      FROM (SELECT DISTINCT * FROM digital_daily WHERE activity_date >= DATE '2024-01-01') GROUP BY customer_key),
+b AS (SELECT customer_key, avg(CAST(current_balance AS DOUBLE)) AS avg_balance,
+             stddev_samp(CAST(current_balance AS DOUBLE)) AS balance_volatility, avg(utilization_rate) AS avg_utilization
+      FROM (SELECT DISTINCT * FROM balance_daily WHERE snapshot_date >= DATE '2024-01-01') GROUP BY customer_key),
+p AS (SELECT customer_key, count(DISTINCT account_key) AS num_accounts, count(DISTINCT account_type) AS num_product_types,
+             count(*) FILTER (WHERE account_type = 'DDA') AS has_checking, count(*) FILTER (WHERE account_type = 'CRD') AS has_credit,
+             count(*) FILTER (WHERE account_type = 'LOAN') AS has_loan
+      FROM current_accounts GROUP BY customer_key)
+SELECT c.customer_key, c.cif_number, c.credit_score, c.customer_tenure_years,
+       coalesce(r.avg_monthly_revenue, 0) AS avg_monthly_revenue, coalesce(r.revenue_volatility, 0) AS revenue_volatility,
+       coalesce(r.total_revenue, 0) AS total_revenue, coalesce(e.avg_engagement_score, 0) AS avg_engagement_score,
+       coalesce(e.avg_login_count, 0) AS avg_login_count, coalesce(e.total_transactions, 0) AS total_transactions,
+       coalesce(b.avg_balance, 0) AS avg_balance, coalesce(b.balance_volatility, 0) AS balance_volatility,
+       coalesce(b.avg_utilization, 0) AS avg_utilization, coalesce(p.num_accounts, 0) AS num_accounts,
+       coalesce(p.num_product_types, 0) AS num_product_types, coalesce(p.has_checking, 0) AS has_checking,
+       coalesce(p.has_credit, 0) AS has_credit, coalesce(p.has_loan, 0) AS has_loan
+FROM current_customers c LEFT JOIN r ON r.customer_key = c.customer_key LEFT JOIN e ON e.customer_key = c.customer_key
+LEFT JOIN b ON b.customer_key = c.customer_key LEFT JOIN p ON p.customer_key = c.customer_key"""

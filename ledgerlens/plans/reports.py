@@ -31,6 +31,7 @@ from ledgerlens.operators.resolve import (
     current_customers, distinct_rows, one_per_id)
 from ledgerlens.sources.tables import Tables, read_table
 from ledgerlens.operators.broadcast import small
+from ledgerlens.plans.features import CUSTOMER_ANALYTICS_CTE
 
 AS_OF = "2025-01-01"
 
@@ -667,3 +668,38 @@ SELECT customer_key, cif_number, customer_full_name, customer_segment, risk_rati
 
 def as_date(value: str) -> dt.date:
     return dt.date.fromisoformat(value)
+
+
+CUSTOMER_SUMMARY_KPIS_SQL = f"""
+WITH {CUSTOMER_ANALYTICS_CTE}
+SELECT count(*) AS customers, sum(total_balance) AS total_deposits,
+       count(*) FILTER (WHERE relationship_status = 'AT_RISK') AS at_risk_customers, avg(age) AS avg_age,
+       avg(CAST(total_balance AS DOUBLE)) AS avg_balance
+FROM customer_analytics"""
+
+HIGH_RISK_CUSTOMERS_SQL = f"""
+WITH {CUSTOMER_ANALYTICS_CTE}
+SELECT cif_number, customer_full_name, customer_type, risk_rating, relationship_status, credit_score, total_balance
+FROM customer_analytics WHERE risk_rating = 'HIGH' OR relationship_status = 'AT_RISK'
+ORDER BY total_balance DESC NULLS LAST, cif_number"""
+
+BALANCE_HISTOGRAM_SQL = f"""
+WITH {CUSTOMER_ANALYTICS_CTE}
+SELECT * FROM ({histogram_sql("SELECT total_balance AS v FROM customer_analytics", 30, "customer_count")})"""
+
+AGE_DENSITY_SQL = f"""
+WITH {CUSTOMER_ANALYTICS_CTE},
+vals AS (SELECT customer_type, age AS v FROM customer_analytics WHERE age IS NOT NULL),
+st AS (SELECT min(v) AS lo, (max(v) - min(v)) / 30 AS w FROM vals),
+b AS (SELECT customer_type, CASE WHEN st.w = 0 THEN 0
+             ELSE least(greatest(CAST(floor((v - st.lo) / st.w) AS INTEGER), 0), 29) END AS bin FROM vals, st),
+c AS (SELECT customer_type, bin, count(*) AS n FROM b GROUP BY ALL),
+types AS (SELECT DISTINCT customer_type FROM vals),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(30) t(i)),
+g AS (SELECT types.customer_type, bins.bin, st.lo + bins.bin * st.w AS lower, st.lo + (bins.bin + 1) * st.w AS upper,
+             CAST(coalesce(c.n, 0) AS BIGINT) AS customer_count
+      FROM types CROSS JOIN bins CROSS JOIN st
+      LEFT JOIN c ON c.bin = bins.bin AND c.customer_type IS NOT DISTINCT FROM types.customer_type)
+SELECT *, customer_count / (sum(customer_count) OVER (PARTITION BY customer_type) * (upper - lower)) AS density FROM g"""
+
+CUSTOMER_ANALYTICS_ROWS_SQL = f"WITH {CUSTOMER_ANALYTICS_CTE} SELECT * FROM customer_analytics"
