@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import analysis as AN
 from ledgerlens.plans import features as FE
 from ledgerlens.plans import reports as R
 from tests.oracle import assert_same
@@ -55,3 +56,21 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, root, name, query, sql, ordered):
     assert_same(query(spark, root), root, sql, ordered=ordered, rel=1e-7, abs_tol=1e-7)
+
+
+
+
+ANALYSIS_CASES = [
+    ("confusion_matrix", AN.confusion_matrix, AN.CONFUSION_MATRIX_SQL, False),
+    ("score_evaluation", AN.score_evaluation, AN.SCORE_EVALUATION_SQL, False),
+    ("roc_curve", AN.roc_curve, AN.ROC_CURVE_SQL, False),
+    ("class_weights", AN.class_weights, AN.CLASS_WEIGHTS_SQL, False),
+    ("table_row_audit", AN.table_row_audit, AN.TABLE_ROW_AUDIT_SQL, False),
+    ("correlation_matrix", AN.correlation_matrix, AN.CORRELATION_MATRIX_SQL, False),
+    ("zero_variance_features", AN.zero_variance_features, AN.ZERO_VARIANCE_FEATURES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,query,sql,ordered", ANALYSIS_CASES, ids=[c[0] for c in ANALYSIS_CASES])
+def test_analysis_matches_reference_sql(spark, root, name, query, sql, ordered):
+    assert_same(query(spark, root), root, sql, ordered=ordered, rel=1e-7, abs_tol=1e-7)
