@@ -7,6 +7,7 @@ import pytest
 from ledgerlens.plans import analysis as AN
 from ledgerlens.plans import features as FE
 from ledgerlens.plans import reports as R
+from ledgerlens.streaming import audit as AUD
 from tests.oracle import assert_same
 
 CASES = [
@@ -74,3 +75,14 @@ ANALYSIS_CASES = [
 @pytest.mark.parametrize("name,query,sql,ordered", ANALYSIS_CASES, ids=[c[0] for c in ANALYSIS_CASES])
 def test_analysis_matches_reference_sql(spark, root, name, query, sql, ordered):
     assert_same(query(spark, root), root, sql, ordered=ordered, rel=1e-7, abs_tol=1e-7)
+
+
+FEED_CASES = [
+    ("late_row_audit", AUD.late_row_audit, AUD.LATE_ROW_AUDIT_SQL, True),
+    ("session_activity", AUD.session_activity, AUD.SESSION_ACTIVITY_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,query,sql,ordered", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_audit_matches_reference_sql(spark, root, name, query, sql, ordered):
+    assert_same(query(spark, root), root, sql, ordered=ordered, rel=1e-7, abs_tol=1e-6)
