@@ -3,15 +3,16 @@
 Upstream fraud-score evaluation, class balance, reproducible splits and
 samples, the load audit, and the correlation / variance / principal-component
 analysis of the clustering features.  Multi-column statistics are computed in
-one aggregate pass (171 pairwise correlations are 171 partial aggregates of
-the same scan), and only the small result is reshaped into long form.
+one distributed pass each (variances as one aggregate, the correlation matrix
+as MLlib's tree-aggregated Gramian), and only the small result is reshaped into
+long form.
 """
 
 from __future__ import annotations
 
-import itertools
-
+from pyspark import StorageLevel
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,24 +146,22 @@ def _clustering_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of the 19 clustering features (nulls as 0), long form."""
+    """Pearson correlation of every ordered pair of the 19 clustering features (nulls as 0), long form.
+
+    MLlib's ``Correlation`` computes the whole matrix in one distributed pass
+    (a tree-aggregated Gramian); only the 19 x 19 result reaches the driver.
+    """
     df = _clustering_matrix(spark, root)
-    pairs = list(itertools.combinations(range(len(CLUSTER_FEATURES)), 2))
-    one = df.agg(*[F.corr(CLUSTER_FEATURES[i], CLUSTER_FEATURES[j]).alias(f"c{i}_{j}") for i, j in pairs],
-                 *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(CLUSTER_FEATURES)])
-    cells = []
+    vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_v").transform(df).select("_v")
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)  # the Gramian makes more than one pass
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    vec.unpersist()
+    rows = []
     for i, a in enumerate(CLUSTER_FEATURES):
         for j, b in enumerate(CLUSTER_FEATURES):
-            if i == j:
-                value = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                c = F.col(f"c{lo}_{hi}")
-                value = F.when(F.isnan(c), F.lit(None)).otherwise(c)
-                value = F.when((F.col(f"v{i}") > 0) & (F.col(f"v{j}") > 0), value)
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  value.cast("double").alias("correlation")))
-    return one.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+            v = float(matrix[i, j])
+            rows.append((a, b, None if v != v else v))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 
 def _clean_sql(c: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.resolve import (
-    CURRENT_ACCOUNTS_CTE, CURRENT_CUSTOMERS_CTE, canonical_staging, current_accounts, current_customers, distinct_rows, latest_per_key, one_per_id)
+    CANONICAL_STAGING_CTE, CURRENT_ACCOUNTS_CTE, CURRENT_CUSTOMERS_CTE, canonical_staging, current_accounts, current_customers, distinct_rows, latest_per_key, one_per_id)
 from ledgerlens.operators.velocity import RangeAgg, velocity_windows
 from ledgerlens.sources.tables import Tables
 
@@ -158,37 +158,49 @@ ENCODED_SOURCES = {
 }
 
 
-def _rank_encode(df: DataFrame, source: str, target: str) -> DataFrame:
-    """0-based rank of ``source`` among its distinct non-null values in ``df`` (byte order); null -> -1.
+def _rank_codes(values: DataFrame, source: str, target: str) -> DataFrame:
+    """(value, code): 0-based rank of each distinct non-null value (byte order).
 
     The distinct values form a small frame (bounded by the category domain);
-    AQE broadcasts it when its measured size allows.
+    AQE broadcasts it to the join when its measured size allows.
     """
-    codes = (df.select(source).filter(F.col(source).isNotNull()).distinct()
-             .withColumn(target, (F.dense_rank().over(Window.orderBy(source)) - 1).cast("int")))
-    return df.join(codes, source, "left").withColumn(target, F.coalesce(F.col(target), F.lit(-1)))
+    return (values.select(source).filter(F.col(source).isNotNull()).distinct()
+            .withColumn(target, (F.dense_rank().over(Window.orderBy(source)) - 1).cast("int")))
 
 
 def anomaly_features_frame(t: Tables, as_of: str = AS_OF, months: int = 6) -> DataFrame:
     """Anomaly-detection features of transactions in the ``months`` before ``as_of``.
 
     Velocity windows per customer see the whole history (also before the cut);
-    the cut is applied afterwards.
+    the cut is applied afterwards.  The category codes and the credit-score
+    median depend only on which rows are in the cut, so they are computed from
+    the cut rows joined to the dimensions, without the windowed frame.
     """
     fact = t.txn_fact.select(
         "transaction_key", "transaction_id", "customer_key", "account_key", "transaction_amount", "transaction_type",
         "channel", "is_international", "is_high_value", "fraud_risk_score", "transaction_timestamp",
         F.col("transaction_amount").cast("double").alias("amount"))
+    cut = F.add_months(F.lit(as_of).cast("date"), -months).cast("timestamp_ntz")
+    cust = current_customers(t.cust_dim).select("customer_key", "credit_score", "risk_rating", "customer_segment")
+    acct = current_accounts(t.acct_dim).select("account_key", "account_type", "account_balance", "credit_limit")
+
+    # rows in the cut with their dimension attributes: source of the codes and the median
+    in_cut = (fact.filter(F.col("transaction_timestamp") >= cut)
+              .select("customer_key", "account_key", "channel", "transaction_type"))
+    attrs = in_cut.join(cust, "customer_key", "left").join(acct.select("account_key", "account_type"), "account_key", "left")
+    median = attrs.agg(F.median(F.col("credit_score").cast("double")).alias("_median"))
+    codes = {target: _rank_codes(attrs, source, target) for target, source in ENCODED_SOURCES.items()}
+
     win = velocity_windows(fact, "customer_key", "transaction_timestamp", "transaction_key",
                            [RangeAgg("transactions_last_hour", "count", 1), RangeAgg("amount_last_24h", "sum", 24, "amount")],
                            prev_mean=("avg_amount_last_10_txn", "amount", 10))
-    cut = F.add_months(F.lit(as_of).cast("date"), -months).cast("timestamp_ntz")
     win = win.filter(F.col("transaction_timestamp") >= cut)
-    cust = current_customers(t.cust_dim).select("customer_key", "credit_score", "risk_rating", "customer_segment")
-    acct = current_accounts(t.acct_dim).select("account_key", "account_type", "account_balance", "credit_limit")
     df = win.join(cust, "customer_key", "left").join(acct, "account_key", "left")
+    df = df.join(F.broadcast(median), how="left")  # one-row frame
+    for target, source in ENCODED_SOURCES.items():
+        df = df.join(codes[target], source, "left")
     ts = F.col("transaction_timestamp")
-    df = df.select(
+    return df.select(
         "transaction_key", "transaction_id", "customer_key", "account_key",
         F.col("amount").alias("transaction_amount"),
         X.bool_to_int("is_international").alias("is_international"),
@@ -203,21 +215,9 @@ def anomaly_features_frame(t: Tables, as_of: str = AS_OF, months: int = 6) -> Da
         X.ratio(F.col("amount"), F.col("account_balance").cast("double") + 1).alias("amount_vs_balance_ratio"),
         X.flag(X.is_unusual_hour(ts)).alias("is_unusual_hour"),
         X.flag(X.is_weekend(ts)).alias("is_weekend"),
-        F.col("credit_score").cast("double").alias("credit_score"),
+        F.coalesce(F.col("credit_score").cast("double"), F.col("_median")).alias("credit_score"),
         F.coalesce(F.col("credit_limit").cast("double"), F.lit(0.0)).alias("credit_limit"),
-        "channel", "transaction_type", "account_type", "risk_rating", "customer_segment")
-    median = df.agg(F.median("credit_score").alias("m"))
-    df = (df.join(F.broadcast(median), how="left")  # one-row frame
-          .withColumn("credit_score", F.coalesce(F.col("credit_score"), F.col("m"))).drop("m"))
-    for target, source in ENCODED_SOURCES.items():
-        df = _rank_encode(df, source, target)
-    return df.select(
-        "transaction_key", "transaction_id", "customer_key", "account_key", "transaction_amount", "is_international",
-        "is_high_value", "existing_fraud_score", "transaction_timestamp", "transaction_hour", "day_of_week",
-        "transactions_last_hour", "amount_last_24h", "avg_amount_last_10_txn", "amount_vs_avg_ratio",
-        "amount_vs_balance_ratio", "is_unusual_hour", "is_weekend", "credit_score", "credit_limit",
-        "channel_encoded", "transaction_type_encoded", "account_type_encoded", "risk_rating_encoded",
-        "customer_segment_encoded")
+        *[F.coalesce(F.col(target), F.lit(-1)).alias(target) for target in ENCODED_SOURCES])
 
 
 def anomaly_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -485,26 +485,24 @@ def segment_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 _DOUBLE_AMOUNT = "CAST(transaction_amount AS DOUBLE)"
 
-FRAUD_FEATURES_SQL = f"""
-WITH {CURRENT_CUSTOMERS_CTE},
-t AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM txn_fact),
+def _fraud_features_sql(source: str, key: str, ids: str, channel: str, customer_join: str, where: str = "") -> str:
+    """Reference SQL of the 17 supervised features over ``source`` (a CTE with an ``amount`` column)."""
+    frame = f"PARTITION BY {key} ORDER BY transaction_timestamp RANGE BETWEEN INTERVAL"
+    return f"""
 w AS (SELECT t.*,
-        count(*) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
-                       RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS txns_last_24h,
-        count(*) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
-                       RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS txns_last_1h,
-        sum(amount) OVER (PARTITION BY account_key ORDER BY transaction_timestamp
-                          RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS amount_last_24h,
-        avg(amount) OVER (PARTITION BY account_key) AS cust_avg_amount,
-        coalesce(stddev_samp(amount) OVER (PARTITION BY account_key), 0) AS cust_stddev_amount
-      FROM t)
-SELECT w.transaction_key, w.account_key, w.amount AS transaction_amount,
+        count(*) OVER ({frame} 24 HOUR PRECEDING AND CURRENT ROW) AS txns_last_24h,
+        count(*) OVER ({frame} 1 HOUR PRECEDING AND CURRENT ROW) AS txns_last_1h,
+        sum(amount) OVER ({frame} 24 HOUR PRECEDING AND CURRENT ROW) AS amount_last_24h,
+        avg(amount) OVER (PARTITION BY {key}) AS cust_avg_amount,
+        coalesce(stddev_samp(amount) OVER (PARTITION BY {key}), 0) AS cust_stddev_amount
+      FROM {source} t)
+SELECT {ids}, w.amount AS transaction_amount,
        CAST(coalesce(w.is_international, false) AS INTEGER) AS is_international,
        CASE WHEN w.amount > 5000 THEN 1 ELSE 0 END AS is_high_value,
        hour(w.transaction_timestamp) AS txn_hour,
        CASE WHEN hour(w.transaction_timestamp) BETWEEN 0 AND 5 THEN 1 ELSE 0 END AS is_late_night,
        CASE WHEN dayofweek(w.transaction_timestamp) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
-       CASE w.channel WHEN 'Online Banking' THEN 0 WHEN 'Mobile App' THEN 1 WHEN 'ATM' THEN 2 WHEN 'Branch' THEN 3
+       CASE w.{channel} WHEN 'Online Banking' THEN 0 WHEN 'Mobile App' THEN 1 WHEN 'ATM' THEN 2 WHEN 'Branch' THEN 3
                       WHEN 'Point of Sale' THEN 4 ELSE 0 END AS channel_encoded,
        CASE w.transaction_type WHEN 'DEBIT' THEN 0 WHEN 'CREDIT' THEN 1 WHEN 'TRANSFER' THEN 2 WHEN 'WITHDRAWAL' THEN 3
                                WHEN 'DEPOSIT' THEN 4 WHEN 'PAYMENT' THEN 5 ELSE 0 END AS txn_type_encoded,
@@ -513,7 +511,25 @@ SELECT w.transaction_key, w.account_key, w.amount AS transaction_amount,
        CAST(coalesce(c.credit_score, 700) AS INTEGER) AS credit_score,
        coalesce(c.customer_tenure_years, 5.0) AS customer_tenure_years,
        CASE c.risk_rating WHEN 'HIGH' THEN 0 WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 ELSE 1 END AS risk_rating_encoded
-FROM w LEFT JOIN current_customers c ON c.customer_key = w.customer_key"""
+FROM w {customer_join} {where}"""
+
+
+FRAUD_FEATURES_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE},
+fact AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM txn_fact),
+{_fraud_features_sql("fact", "account_key", "w.transaction_key, w.account_key", "channel",
+                     "LEFT JOIN current_customers c ON c.customer_key = w.customer_key")}"""
+
+FRAUD_FEATURES_STAGING_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE}, {CANONICAL_STAGING_CTE},
+hist AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM staging
+         WHERE transaction_timestamp IS NOT NULL AND transaction_amount IS NOT NULL),
+acc AS (SELECT account_number, max_by(customer_key, account_key) AS customer_key FROM current_accounts GROUP BY 1),
+{_fraud_features_sql("hist", "account_number", "w.transaction_id, w.account_number", "channel_name",
+                     "LEFT JOIN acc ON acc.account_number = w.account_number "
+                     "LEFT JOIN current_customers c ON c.customer_key = acc.customer_key",
+                     "WHERE w.transaction_timestamp >= TIMESTAMP '2024-12-31 00:00:00' "
+                     "AND w.transaction_timestamp < TIMESTAMP '2025-01-01 00:00:00'")}"""
 
 FRAUD_TRAINING_FRAME_SQL = f"""
 WITH f AS ({FRAUD_FEATURES_SQL})

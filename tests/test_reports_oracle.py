@@ -50,6 +50,7 @@ CASES = [
     ("segment_features", FE.segment_features, FE.SEGMENT_FEATURES_SQL, False),
     ("fraud_features", FE.fraud_features, FE.FRAUD_FEATURES_SQL, False),
     ("fraud_training_frame", FE.fraud_training_frame, FE.FRAUD_TRAINING_FRAME_SQL, False),
+    ("fraud_features_staging", FE.fraud_features_staging, FE.FRAUD_FEATURES_STAGING_SQL, False),
     ("anomaly_features", FE.anomaly_features, FE.ANOMALY_FEATURES_SQL, False),
 ]
 
