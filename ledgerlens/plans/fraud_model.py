@@ -130,9 +130,15 @@ def score_unscored(spark: SparkSession, root: str) -> tuple[DataFrame, int, int]
     path = store.table_dir(spark, root, SCORES)
     existing = store.read_or_empty(spark, path, SCORE_SCHEMA).select("transaction_id").distinct()
     pending = history.join(existing, "transaction_id", "left_anti").select("transaction_id")
-    feats = staging_features_frame(history, t.acct_dim, t.cust_dim).join(pending, "transaction_id", "left_semi")
-    scored_at = store.run_time()
     version = entry["model_version"]
+    if pending.limit(1).count() == 0:
+        log.info("no unscored raw-feed transactions (%d skipped for missing timestamp or amount)", skipped)
+        return spark.createDataFrame([], SCORE_SCHEMA), 0, skipped
+    # features need each pending id's whole account history, but only for accounts with pending ids
+    accounts = history.join(pending, "transaction_id", "left_semi").select("account_number").distinct()
+    feats = (staging_features_frame(history.join(accounts, "account_number", "left_semi"), t.acct_dim, t.cust_dim)
+             .join(pending, "transaction_id", "left_semi"))
+    scored_at = store.run_time()
     rows = score_features(model, feats, list(entry["features"])).select(
         "transaction_id", F.lit(None).cast("long").alias("transaction_key"), "fraud_probability",
         (F.col("fraud_probability") > 0.5).alias("fraud_prediction"), F.lit(None).cast("string").alias("split"),
