@@ -257,11 +257,3 @@ def recent_scored_transactions(spark: SparkSession, root: str, as_of: str = "202
                       "fraud_prediction")
             .orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id")).limit(k))
 
-
-def feature_importance_rows(spark: SparkSession, root: str) -> list[tuple[str, str, float]]:
-    entry = store.latest_model(spark, root, MODEL_NAME)
-    if entry is None:
-        return []
-    import json
-    imp = json.loads(entry["metrics"]).get("importances", {})
-    return [(MODEL_NAME, k, float(v)) for k, v in imp.items()]

@@ -21,14 +21,12 @@ import datetime as dt
 import json
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.resolve import current_accounts, current_customers
 from ledgerlens.plans import anomaly, churn_model, credit_model, fraud_model, reports
-from ledgerlens.plans.features import FRAUD_FEATURES, customer_analytics_frame, fraud_training_frame_of
+from ledgerlens.plans.features import customer_analytics_frame, fraud_training_frame_of
 from ledgerlens.operators.sampling import stratified_split
 from ledgerlens.session import workspace
 from ledgerlens.sources import store

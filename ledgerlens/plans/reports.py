@@ -19,8 +19,6 @@ it returns; the tests compare the two.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +38,6 @@ def _ts(value: str) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _dec_sum(c: str) -> F.Column:
-    return F.sum(c)
-
-
 # --------------------------------------------------------------------------- monthly executive
 
 def monthly_kpis(spark: SparkSession, root: str, report_month: str = "2024-12-01") -> DataFrame:
@@ -666,10 +660,6 @@ SELECT customer_key, cif_number, customer_full_name, customer_segment, risk_rati
        credit_score, customer_tenure_years, effective_from FROM current_customers"""
 
 
-def as_date(value: str) -> dt.date:
-    return dt.date.fromisoformat(value)
-
-
 CUSTOMER_SUMMARY_KPIS_SQL = f"""
 WITH {CUSTOMER_ANALYTICS_CTE}
 SELECT count(*) AS customers, sum(total_balance) AS total_deposits,
