@@ -87,3 +87,18 @@ FEED_CASES = [
 @pytest.mark.parametrize("name,query,sql,ordered", FEED_CASES, ids=[c[0] for c in FEED_CASES])
 def test_feed_audit_matches_reference_sql(spark, root, name, query, sql, ordered):
     assert_same(query(spark, root), root, sql, ordered=ordered, rel=1e-7, abs_tol=1e-6)
+
+
+LARGE_MONTH_CASES = [
+    ("revenue_mix", R.revenue_mix, R.REVENUE_MIX_SQL),
+    ("revenue_mom", R.revenue_mom, R.REVENUE_MOM_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", LARGE_MONTH_CASES, ids=[c[0] for c in LARGE_MONTH_CASES])
+def test_large_month_reports_at_a_scale_with_large_months(spark, name, query, sql):
+    from tests.conftest import sf_dir
+    root = sf_dir("0.1")
+    df = query(spark, root)
+    assert df.count() > 0
+    assert_same(df, root, sql, rel=1e-7, abs_tol=1e-6)
