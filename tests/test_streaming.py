@@ -80,3 +80,17 @@ def test_hourly_volume_batch_report_is_canonical_rows(spark, root):
     assert reports.hourly_volume(spark, root).agg(F.sum("transaction_count")).first()[0] == \
         canonical_staging(read_table(spark, root, "txn_staging")).filter(
             F.col("transaction_timestamp").isNotNull()).count()
+
+
+def test_score_stream_scores_each_id_once_across_restarts(spark, root):
+    from ledgerlens.plans import fraud_model
+    from ledgerlens.sources import store
+    first = feed.score_stream(spark, root)
+    ids = _good(spark, root).select("transaction_id").distinct()
+    assert first.count() == ids.count() == first.select("transaction_id").distinct().count()
+    path = store.table_dir(spark, root, fraud_model.SCORES)
+    before = spark.read.parquet(path).count()
+    again = feed.score_stream(spark, root)
+    assert spark.read.parquet(path).count() == before
+    assert again.count() == first.count()
+    assert first.filter(F.col("fraud_prediction") != (F.col("fraud_probability") > 0.5)).count() == 0
