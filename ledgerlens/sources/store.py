@@ -29,13 +29,22 @@ def table_dir(spark: SparkSession, root: str, name: str) -> str:
     return os.path.join(workspace(spark, root), "tables", name)
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(path) and any(n.endswith(".parquet") or n.startswith("model_version=")
-                                        for n in os.listdir(path))
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names below ``path`` through the Hadoop file system of the path (local, HDFS or object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet table (plain or partitioned by model version) has been written at ``path``."""
+    return any(n.endswith(".parquet") or n.startswith("model_version=") for n in child_names(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if exists(path):
+    if exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -69,7 +78,7 @@ def register_model(spark: SparkSession, root: str, name: str, version: str, mode
 def latest_model(spark: SparkSession, root: str, name: str) -> dict | None:
     """Registry row of the newest model called ``name`` (None when none is registered)."""
     path = table_dir(spark, root, "model_registry")
-    if not exists(path):
+    if not exists(spark, path):
         return None
     reg = spark.read.parquet(path).filter(F.col("model_name") == name)
     row = reg.orderBy(F.desc("trained_at"), F.desc("model_version")).limit(1).collect()
