@@ -71,9 +71,12 @@ def _markdown_table(df: DataFrame) -> str:
 
 def render_document(spark: SparkSession, root: str, name: str, title: str,
                     sections: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Render bounded report sections to Markdown below the workspace; return (section, rows, path)."""
+    """Render bounded report sections to Markdown below the workspace; return (section, rows, path).
+
+    The document is written through Spark (one text file in a folder), so the
+    workspace may live on any file system the cluster shares.
+    """
     out_dir = os.path.join(workspace(spark, root), "documents", name)
-    os.makedirs(out_dir, exist_ok=True)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     path = os.path.join(out_dir, f"{name}_{stamp}.md")
     parts, index = [f"# {title}", ""], []
@@ -81,8 +84,7 @@ def render_document(spark: SparkSession, root: str, name: str, title: str,
         table = _markdown_table(df)
         parts += [f"## {heading}", "", table, ""]
         index.append((heading, table.count("\n") - 1, path))
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(parts))
+    spark.createDataFrame([("\n".join(parts),)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return spark.createDataFrame(index, "section string, row_count bigint, document string")
 
 
