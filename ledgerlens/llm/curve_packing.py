@@ -20,12 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.exchange import partitions
-from ledgerlens.llm.words import Words, hashed_words, slices
+from ledgerlens.llm.words import Words, hashed_words, slices, span_hashes
 from ledgerlens.sources.tables import table_path
 
 DIMENSIONS, BITS = 3, 10
 #: Distinct words whose tokens a task remembers before it starts anew.
 KNOWN_WORDS = 1_000_000
+#: Marks that a tokenizer always parts from an ASCII letter before them.
+MARKS = np.isin(np.arange(256), list(b".,;:!?*$%&#"))
+LATIN = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -67,8 +70,19 @@ def order_keys(words: Words, tie: np.ndarray) -> np.ndarray:
     return (curve_places(words) << 32) | (tie & 0xFFFFFFFF)
 
 
+def without_marks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words with the marks after their last letter taken off as a piece of its own: hashes, begin, end, and each text's first piece."""
+    tail = words.end.copy()
+    for _ in range(8):
+        tail -= MARKS[words.data[tail - 1]] & (tail - 1 > words.begin)
+    split = np.flatnonzero((tail < words.end) & LATIN[words.data[np.maximum(tail - 1, 0)]])
+    begin, end = np.insert(words.begin, split + 1, tail[split]), np.insert(words.end, split, tail[split])
+    before = np.concatenate([[0], np.cumsum(np.bincount(split, minlength=len(words.begin)))])
+    return span_hashes(words.data, begin, end), begin, end, words.offsets + before[words.offsets]
+
+
 class WordTokens:
-    """Tokens of words, each distinct word encoded once."""
+    """Tokens of words, each distinct word encoded once, without the marks that follow it."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -84,23 +98,26 @@ class WordTokens:
         """Tokens of all texts, each followed by ``end_id``, and where each text begins."""
         if len(self.index) > KNOWN_WORDS:
             self.forget()
-        distinct, first, code = np.unique(words.hashes, return_index=True, return_inverse=True)
+        hashes, begin, end, offsets = without_marks(words)
+        distinct, first, code = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.index]
+        self.index.update(zip((keys[i] for i in new), range(len(self.index), len(self.index) + len(new))))
         data = words.data.tobytes()
-        texts = [data[words.begin[i] : words.end[i]].decode() for i in first[new]]
+        texts = [data[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist())]
+        lengths, tokens = [], [self.tokens]
         for at in range(0, len(texts), 1000):
             encoding = self.tokenizer.encode(texts[at : at + 1000], is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts[at : at + 1000]))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.tokens = np.concatenate([self.tokens, np.array(encoding.ids, self.kind)])
-        for i in new:
-            self.index[keys[i]] = len(self.index)
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts[at : at + 1000])))
+            tokens.append(np.array(encoding.ids, self.kind))
+        if texts:
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
+            self.tokens = np.concatenate(tokens)
         known = np.fromiter((self.index[key] for key in keys), np.int64, len(keys))[code]
         start, length = self.starts[known], self.starts[known + 1] - self.starts[known]
         before = np.concatenate([[0], np.cumsum(length)])
         taken = self.tokens[np.repeat(start - before[:-1], length) + np.arange(before[-1])]
-        ends = before[words.offsets[1:]]
+        ends = before[offsets[1:]]
         return np.insert(taken, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
@@ -108,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     """Pack all documents into sequences of ``length`` tokens.
 
     ``tokenizer``: a file of the tokenizers library whose words don't depend on
-    each other across white space.  Returns a row for each piece of a document
+    each other across white space, nor on the marks that follow them.  Returns a row for each piece of a document
     that lies in one sequence: the id, ``start`` (tokens of the document before
     it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
     and ``token_ids`` as little-endian unsigned 32-bit numbers.

@@ -61,6 +61,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span; equal to the hash of a word of these bytes."""
+    up, down = powers(max(4, int(len(data)).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTES[data] * up[: len(data)], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin])
+
+
 def hashed_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, keep: np.ndarray | None = None) -> Words:
     """Split each text into words and hash them.
 
