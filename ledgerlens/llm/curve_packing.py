@@ -24,6 +24,8 @@ from ledgerlens.llm.words import Words, hashed_words, slices, span_hashes
 from ledgerlens.sources.tables import table_path
 
 DIMENSIONS, BITS = 3, 10
+#: Share of the documents by which the curve is cut into stretches of like size; it has no bearing on what is packed.
+BALANCE = 0.1
 #: Distinct words whose tokens a task remembers before it starts anew.
 KNOWN_WORDS = 1_000_000
 #: Marks that a tokenizer always parts from an ASCII letter before them.
@@ -144,7 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
         return pa.array(np.concatenate([np.zeros(0, np.int64), *(order_keys(hashed_words(p["text"]), p["tie"].to_numpy()) for p in parts)]))
 
     cuts = [k / stretches for k in range(1, stretches)]
-    bounds = np.array(docs.select(F.percentile_approx(place(text, tie), cuts, 20 * stretches)).first()[0] or [], np.int64)
+    bounds = np.array(docs.sample(BALANCE, seed=5).select(F.percentile_approx(place(text, tie), cuts, 20 * stretches)).first()[0] or [], np.int64)
 
     @F.arrow_udf("stretch int, place long, tokens binary")
     def encode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
