@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -67,5 +68,6 @@ def workspace(spark: SparkSession, root: str) -> str:
     Each input folder gets its own workspace so results computed over one set
     of tables never mix with those of another.
     """
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    place = root if re.match("[a-z0-9]+:", root) else os.path.abspath(root)  # a URI doesn't depend on the current folder
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "workspace", tag)

@@ -38,6 +38,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables that Spark writes are."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a parquet table (plain or partitioned by model version) has been written at ``path``."""
     return any(n.endswith(".parquet") or n.startswith("model_version=") for n in child_names(spark, path))

@@ -37,7 +37,7 @@ def test_hourly_volume_stream_equals_batch_over_good_rows(spark, root):
 
 def test_running_account_state_equals_batch_aggregate(spark, root):
     got = feed.running_account_state(spark, root)
-    rows = _good(spark, root).dropDuplicates(["transaction_id", "transaction_timestamp"])
+    rows = _good(spark, root).dropDuplicates(["transaction_id"])
     want = rows.groupBy("account_number").agg(
         F.count("*").alias("n"), F.sum("transaction_amount").alias("total"),
         F.avg(F.col("transaction_amount").cast("double")).alias("mean"),
@@ -69,7 +69,7 @@ def test_dedupe_keeps_every_id_once_within_horizon(spark, root):
 
 def test_velocity_stream_equals_batch_sliding_windows(spark, root):
     got = feed.velocity_stream(spark, root).select("account_number", "window_start", "txn_count")
-    rows = _good(spark, root).dropDuplicates(["transaction_id", "transaction_timestamp"])
+    rows = _good(spark, root).dropDuplicates(["transaction_id"])
     want = (rows.groupBy("account_number", F.window(F.col("transaction_timestamp").cast("timestamp"), "24 hours", "1 hour"))
             .agg(F.count("*").alias("txn_count"))
             .select("account_number", F.col("window.start").cast("timestamp_ntz").alias("window_start"), "txn_count"))
@@ -94,3 +94,16 @@ def test_score_stream_scores_each_id_once_across_restarts(spark, root):
     assert spark.read.parquet(path).count() == before
     assert again.count() == first.count()
     assert first.filter(F.col("fraud_prediction") != (F.col("fraud_probability") > 0.5)).count() == 0
+
+
+def test_feed_in_a_folder_of_files_in_arrival_order(spark, root, tmp_path):
+    read_table(spark, root, "txn_staging").repartitionByRange(6, "record_created_ts").write.parquet(str(tmp_path / "txn_staging.parquet"))
+    folder = str(tmp_path)
+    assert feed.ingest_transactions(spark, folder).count() == _good(spark, root).count()
+    counted = feed.running_account_state(spark, folder).agg(F.sum("txn_count")).first()[0]
+    assert counted == _good(spark, root).select("transaction_id").distinct().count()
+
+
+def test_changed_alert_threshold_gives_other_alerts(spark, root):
+    high = _good(spark, root).where("is_international and transaction_amount > 20000").select("transaction_id").distinct().count()
+    assert feed.alert_stream(spark, root, threshold=20000.0).count() == high
