@@ -156,11 +156,12 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)  # the Gramian makes more than one pass
     matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
     vec.unpersist()
+    spread = df.agg(*(F.var_samp(c).alias(c) for c in CLUSTER_FEATURES)).first()
     rows = []
     for i, a in enumerate(CLUSTER_FEATURES):
         for j, b in enumerate(CLUSTER_FEATURES):
             v = float(matrix[i, j])
-            rows.append((a, b, None if v != v else v))
+            rows.append((a, b, v if v == v and spread[a] and spread[b] else None))
     return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 

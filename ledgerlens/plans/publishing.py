@@ -53,7 +53,8 @@ def customer_extract(spark: SparkSession, root: str) -> DataFrame:
         snap = os.path.join(out_dir, "snapshot", name)
         df.write.mode("overwrite").parquet(snap)
         written = spark.read.parquet(snap)
-        written.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "csv", name))
+        exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        written.write.mode("overwrite").options(**exact).csv(os.path.join(out_dir, "csv", name))
         audit.append((name, written.count()))
     return spark.createDataFrame(audit, "table_name string, row_count bigint")
 
