@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import near_duplicates
 from ledgerlens.llm.benchmark_overlap import benchmark_overlap, tiled_words
 from ledgerlens.llm.bloom_language_model import score_texts
 from ledgerlens.llm.curve_packing import hilbert_place, pack_documents
@@ -65,6 +66,13 @@ def test_near_duplicates_are_grouped_and_one_is_kept(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_are_found_in_a_crowded_key(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "keys_of", lambda text: F.array(F.lit(1).cast("long")))
+    texts = [(i, prose(i // 2, 60) + f" end{i}") for i in range(120)]
+    groups = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(120)}
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, empty):
     item = prose(9, 40).split()
     turned = " ".join(item[20:] + item[:20])
