@@ -73,6 +73,15 @@ def test_near_duplicates_are_found_in_a_crowded_key(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(120)}
 
 
+def test_drifting_copies_stay_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "keys_of", lambda text: F.array(F.lit(1).cast("long")))
+    words, more = prose(0, 600).split(), prose(1, 600).split()
+    # Each copy replaces 15 words more of the first text, so only neighbours are alike.
+    texts = [(i * 7 % 40, " ".join(more[: 15 * i] + words[15 * i : 400])) for i in range(27)] + [(50, prose(2, 200))]
+    groups = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: 50 if i == 50 else 0 for i, _ in texts}
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, empty):
     item = prose(9, 40).split()
     turned = " ".join(item[20:] + item[:20])
