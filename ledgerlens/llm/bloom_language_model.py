@@ -2,9 +2,9 @@
 
 Word pairs are counted over all training texts.  A pair seen c times is entered
 into the filter once for each power of two up to c, so asking for level after
-level until one is missing gives c's order of magnitude.  The filter has a fixed
-size, so it can be sent to every worker; in a larger corpus the smallest count that
-it holds is larger.  Counts of single words stay exact: each part of the corpus
+level until one is missing gives c's order of magnitude.  The filter is as large as
+its entries need, so it holds every pair of any corpus; it is sent to the workers in
+blocks of bounded size, which they read one after another.  Counts of single words stay exact: each part of the corpus
 asks for those of its own words.
 
 The probability of a word after another is its pair's count, smoothed by the word's
@@ -17,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.exchange import bucket_of, deal, partitions, received, short_keys
 from ledgerlens.llm.words import STEP, hashed_words, mix, slices
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.tables import table_path
 
-#: Size of the filter, and positions that each entry sets.
+#: Size of the filter's blocks, and positions that each entry sets.
 FILTER_BITS, POSITIONS = 1 << 28, 8
 #: Weight of a word's own probability against the counts of its pairs.
 SMOOTHING = 1000.0
@@ -46,42 +48,53 @@ def pair_hashes(before: np.ndarray, found: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(STEP) + found)
 
 
-def positions(keys: np.ndarray, level: int, number: int, bits: int) -> np.ndarray:
+def positions(keys: np.ndarray, level: int, number: int, bits: int | np.ndarray) -> np.ndarray:
     """Place, in its bucket's part of the filter, of one of an entry's bits."""
     spread = mix(keys + np.uint64((level * STEP) % 2**64))
-    return ((spread & np.uint64(0xFFFFFFFF)) + np.uint64(number) * ((spread >> np.uint64(32)) | np.uint64(1))) % np.uint64(bits)
+    return ((spread & np.uint64(0xFFFFFFFF)) + np.uint64(number) * ((spread >> np.uint64(32)) | np.uint64(1))) % np.asarray(bits, np.uint64)
 
 
-def filter_part(keys: np.ndarray, counts: np.ndarray, bits: int) -> tuple[int, bytes]:
-    """The lowest level that fits into the bits (level k: seen 2**k times), and the bits, of which half are set at most."""
+def filter_part(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A filter of all pairs (level k: seen 2**k times), so large that half of its bits are set at most."""
     highest = np.frexp(counts.astype(float))[1] - 1
-    lowest = 0
-    while np.maximum(highest - lowest + 1, 0).sum() * POSITIONS > bits * np.log(2):
-        lowest += 1
+    bits = 8 * int(np.ceil((highest + 1).sum() * POSITIONS / np.log(2) / 8))
     part = np.zeros(bits, bool)
-    for level in range(lowest, int(highest.max(initial=-1)) + 1):
+    for level in range(int(highest.max(initial=-1)) + 1):
         for number in range(POSITIONS):
             part[positions(keys[highest >= level], level, number, bits)] = True
-    return lowest, np.packbits(part, bitorder="little").tobytes()
+    return np.packbits(part, bitorder="little").tobytes()
 
 
-def held_counts(keys: np.ndarray, buckets: int, bits: int, lowest: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Counts by repeated probes, rounded down to a power of two; 0 for pairs that the filter doesn't hold."""
+def held_counts(keys: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Counts by repeated probes, rounded down to a power of two; 0 for pairs that the block doesn't hold.
+
+    ``sizes`` has the bytes of each bucket in the block's ``data``, 0 for those of other blocks.
+    """
     bucket = (keys >> np.uint64(32)).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
     counts = np.zeros(len(keys))
-    level, left = lowest[bucket], np.arange(len(keys))
+    level, left = 0, np.flatnonzero(sizes[bucket])
     while len(left):
-        for value in np.unique(level[left]):
-            at = left[level[left] == value]
-            for number in range(POSITIONS):
-                place = positions(keys[at], int(value), number, bits).astype(np.int64)
-                at = at[(data[bucket[at] * (bits // 8) + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1]
-            counts[at] = 2.0**value
-        left = left[counts[left] == 2.0 ** level[left]]
-        level[left] += 1
+        for number in range(POSITIONS):
+            place = positions(keys[left], level, number, 8 * sizes[bucket[left]]).astype(np.int64)
+            left = left[(data[starts[bucket[left]] + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1]
+        counts[left] = 2.0**level
+        level += 1
     return counts
 
 
+def sent_filter(parts: DataFrame, sizes: np.ndarray) -> list[Broadcast]:
+    """The filter's parts (columns bucket, part) in blocks of whole buckets; only one at a time is in the driver's memory."""
+    block = np.cumsum(sizes) // (FILTER_BITS // 8)
+    sent = []
+    for number in np.unique(block[sizes > 0]):
+        own = np.flatnonzero(block == number)
+        rows = parts.where(F.col("bucket").between(int(own[0]), int(own[-1]))).select("bucket", "part").collect()
+        data = np.frombuffer(b"".join(row.part for row in sorted(rows)), np.uint8)
+        sent.append(parts.sparkSession.sparkContext.broadcast((np.where(block == number, sizes, 0), data)))
+    return sent
+
+
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of each text under a model of the texts for which ``learn`` holds.
 
@@ -92,7 +105,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     unknown word, with probability 1.
     """
     buckets = partitions(docs)
-    bits = FILTER_BITS // buckets // 8 * 8
+    shared_dir(docs.sparkSession)
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learnt"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,19 +135,18 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
         _, counts = summed(table.filter(pa.compute.equal(table["chunk"], 0)), np.uint64)
         keys, pair_counts = summed(table.filter(pa.compute.equal(table["chunk"], 1)), np.uint32)
         bucket = key[0].as_py()
-        lowest, part = filter_part((np.uint64(bucket) << np.uint64(32)) | keys.astype(np.uint64), pair_counts, bits)
-        return pa.table({"bucket": pa.array([bucket], pa.int32()), "total": [int(counts.sum())], "distinct": [len(counts)], "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())], "lowest": pa.array([lowest], pa.int32()), "part": pa.array([part], pa.binary())})
+        part = filter_part((np.uint64(bucket) << np.uint64(32)) | keys.astype(np.uint64), pair_counts)
+        return pa.table({"bucket": pa.array([bucket], pa.int32()), "total": [int(counts.sum())], "distinct": [len(counts)], "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())], "size": [len(part)], "part": pa.array([part], pa.binary())})
 
     counted = rows.where("learnt").select("text").mapInArrow(count, "chunk int, bucket int, keys binary, counts binary")
-    parts = counted.groupBy("bucket").applyInArrow(build, "bucket int, total long, distinct long, once long, twice long, lowest int, part binary").collect()
-    lowest, data = np.zeros(buckets, np.int64), np.zeros(buckets * bits // 8, np.uint8)
-    for part in parts:
-        lowest[part.bucket] = part.lowest
-        data[part.bucket * bits // 8 : (part.bucket + 1) * bits // 8] = np.frombuffer(part.part, np.uint8)
-    total, distinct, once, twice = (sum(part[name] for part in parts) for name in ("total", "distinct", "once", "twice"))
+    parts = counted.groupBy("bucket").applyInArrow(build, "bucket int, total long, distinct long, once long, twice long, size long, part binary").checkpoint()
+    sums, sizes = parts.drop("part").collect(), np.zeros(buckets, np.int64)
+    for row in sums:
+        sizes[row.bucket] = row.size
+    total, distinct, once, twice = (sum(row[name] for row in sums) for name in ("total", "distinct", "once", "twice"))
     discount = max(0.05, once / max(1, once + 2 * twice))
     unknown = discount * distinct / total if total else 1.0
-    model = docs.sparkSession.sparkContext.broadcast((lowest, data))
+    blocks = sent_filter(parts, sizes)
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(2 * buckets)).cast("int"))
 
@@ -159,13 +171,17 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
         words, _ = received(known, "keys", np.uint64)
         order = np.argsort(words)
         words, counts = words[order], received(known, "counts", np.int64)[0][order]
-        lowest, data = model.value
+        read = [(part, *tokens(part["text"])) for part in slices(table, "text")]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(short_keys(pair_hashes(before, found), buckets) for _, found, before, _ in read)])
+        held = np.zeros(len(keys))
+        for block in blocks:
+            held += held_counts(keys, *block.load_from_path(block._path))  # ``value`` would keep all blocks in memory
         out = []
-        for part in slices(table, "text"):
-            found, before, offsets = tokens(part["text"])
+        for part, found, before, offsets in read:
+            own, held = held[: len(found)], held[len(found) :]
             seen, seen_before = counts[np.searchsorted(words, found)], counts[np.searchsorted(words, np.append(END, found))[:-1]]
             alone = np.where(seen > 0, (seen - discount) / max(1, total), unknown)
-            pairs = np.where(seen_before > 0, held_counts(short_keys(pair_hashes(before, found), buckets), buckets, bits, lowest, data), 0)
+            pairs = np.where(seen_before > 0, own, 0)
             pairs = np.minimum(pairs, np.minimum(seen, seen_before))  # no pair is more frequent than its words
             after = np.log10((pairs + SMOOTHING * alone) / (seen_before + SMOOTHING))
             base = np.log10((seen + 1) / (total + distinct + 1))

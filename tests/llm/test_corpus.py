@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import near_duplicates
+from ledgerlens.llm import bloom_language_model, near_duplicates
 from ledgerlens.llm.benchmark_overlap import benchmark_overlap, tiled_words
 from ledgerlens.llm.bloom_language_model import score_texts
 from ledgerlens.llm.curve_packing import hilbert_place, pack_documents
@@ -153,6 +153,13 @@ def test_language_model_counts_exactly(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_holds_every_pair_in_small_blocks(docs, monkeypatch):
+    scores = lambda: sorted((r.doc_id, r.score) for r in score_texts(docs.where("doc_id <> 3"), F.lit(True)).collect())
+    whole = scores()
+    monkeypatch.setattr(bloom_language_model, "FILTER_BITS", 1 << 14)
+    assert scores() == whole
+
+
 def test_licences(spark, docs):
     texts = spark.createDataFrame([(1, prose(1, 50) + "\nReleased under the MIT license\n" + prose(2, 9)), (2, "A license to ask.")], "doc_id long, text string")
     assert [[n.license for n in r.licenses] for r in scan_licenses(texts).orderBy("doc_id").collect()] == [["MIT"], []]
