@@ -28,7 +28,10 @@ def url_part(url: Column, part: int) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """Number of links from host to host (columns source, target, links); links within a host don't count."""
     target = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""), F.lit(1)))
-    links = pages.select(url_part(F.col("url"), 1).alias("source"), target.alias("to")).select("source", url_part(F.col("to"), 1).alias("target"))
+    links = pages.select("url", target.alias("to"))
+    # A link that begins with // has the scheme of its page.
+    full = F.when(F.col("to").startswith("//"), F.concat(F.substring_index("url", "//", 1), "to")).otherwise(F.col("to"))
+    links = links.select(url_part(F.col("url"), 1).alias("source"), url_part(full, 1).alias("target"))
     return links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 

@@ -13,7 +13,7 @@ from ledgerlens.llm.benchmark_overlap import benchmark_overlap, tiled_words
 from ledgerlens.llm.bloom_language_model import score_texts
 from ledgerlens.llm.curve_packing import hilbert_place, pack_documents
 from ledgerlens.llm.license_scan import scan_licenses
-from ledgerlens.llm.link_trust import judge_pages
+from ledgerlens.llm.link_trust import host_links, judge_pages
 from ledgerlens.llm.merkle import compare_edits, first_difference, likeness, merkle_tree
 from ledgerlens.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from ledgerlens.llm.passage_quality import score_quality
@@ -173,3 +173,8 @@ def test_pages_are_judged_by_rules_then_links(spark):
     assert (found[1].host, found[1].path, found[1].rule) == ("a.good.org", "/fr/1", "org/fr/")
     assert [found[i].verdict for i in range(1, 7)] == ["allow", "block", "block", "allow", "allow", "allow"]
     assert found[5].host == found[6].host == ""
+
+
+def test_links_without_a_scheme_count(spark):
+    pages = spark.createDataFrame([("https://a.org/", '<a href="//B.org/x?u=http://c.org/"> <a href="/y">')], "url string, html string")
+    assert [tuple(r) for r in host_links(pages).collect()] == [("a.org", "b.org", 1)]
