@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.toxicity import held_out, labelled_texts
+from ledgerlens.llm.examples import held_out, labelled_texts
 from ledgerlens.llm.words import hashed_words, slices
 from ledgerlens.sources.tables import table_path
 
 PASSAGE = 64
-#: Labelled documents to learn from, and passages of each, at most; these passages lie evenly over the whole text.
-EXAMPLES, PASSAGES = 4096, 32
+#: Labelled documents to learn from, at most.
+EXAMPLES = 4096
 HIDDEN, EPOCHS, RATE, BATCH = 16, 60, 0.01, 128
 #: Kinds of bytes whose shares are counted.
 KINDS = np.array([
@@ -147,28 +147,27 @@ def train(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Model
 def score_quality(docs: DataFrame, labelled: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``quality`` (0 to 1) and ``telling_passage``, the number of the passage with most attention, to every document.
 
-    ``labelled`` has the columns id, text and label (1: good).  The model is fitted to
-    at most EXAMPLES of them, those with the smallest hashes, and scores whole texts.
+    ``labelled`` has the columns id, text and label (1: good), no more than fit on the driver.  The model is fitted to all
+    their passages and scores whole texts, very long ones in parts.
     Null and empty texts are one passage without words and get a score like others.
     Without labelled rows every score is 0.5.  The new columns replace columns of their names.
     """
 
-    @F.arrow_udf("array<array<float>>")
+    @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(pa.table({"text": texts}), "text"):
             features, bounds = passage_features(part["text"])
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                chosen = np.unique(np.linspace(a, b - 1, min(PASSAGES, b - a)).round().astype(int))
-                out.append(list(features[chosen]))
-        return pa.array(out, pa.list_(pa.list_(pa.float32())))
+            out += [features[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        return pa.array(out, pa.binary())
 
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("id", "text"), "id").limit(EXAMPLES)
-    rows = sample.select("label", encode("text").alias("x")).collect()
+    rows = labelled.where("label is not null").select("id", "label", encode("text").alias("x")).collect()
+    rows.sort(key=lambda row: (str(row.id), row.x))
     sent = None
     if rows:
-        bounds = np.concatenate([[0], np.cumsum([len(row.x) for row in rows])])
-        sent = docs.sparkSession.sparkContext.broadcast(train(np.array([p for row in rows for p in row.x]), bounds, np.array([float(row.label) for row in rows])))
+        passages = [np.frombuffer(row.x, np.float32).reshape(-1, FEATURES) for row in rows]
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in passages])])
+        sent = docs.sparkSession.sparkContext.broadcast(train(np.concatenate(passages), bounds, np.array([float(row.label) for row in rows])))
 
     @F.arrow_udf("score double, passage int")
     def score(texts: pa.Array) -> pa.Array:
@@ -179,12 +178,13 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text_column: str = "text
             passages.append(own[1])
         return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(np.concatenate(passages))], ["score", "passage"])
 
-    found = docs.select("*", score(F.col(f"`{text_column}`")).alias("__quality"))
-    return found.withColumns({"quality": F.col("__quality.score"), "telling_passage": F.col("__quality.passage")}).drop("__quality")
+    found = docs.select(F.struct("*").alias("document"), score(F.col(f"`{text_column}`")).alias("found"))
+    kept = [F.col(f"document.`{name}`") for name in docs.columns if name.lower() not in ("quality", "telling_passage")]
+    return found.select(*kept, F.col("found.score").alias("quality"), F.col("found.passage").alias("telling_passage"))
 
 
 def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labelled ones; a score of 0.3 and more counts as good."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    scored = score_quality(docs, labelled_texts(docs, spark.read.parquet(table_path(root, "labels")), "quality"))
+    scored = score_quality(docs, labelled_texts(docs, spark.read.parquet(table_path(root, "labels")), "quality", EXAMPLES))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"), "telling_passage")
