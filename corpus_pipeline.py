@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.benchmark_overlap import benchmark_overlap
 from ledgerlens.llm.curve_packing import pack_documents
+from ledgerlens.llm.examples import labelled_texts
 from ledgerlens.llm.near_duplicates import without_near_duplicates
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
-from ledgerlens.llm.toxicity import labelled_texts, score_toxicity
+from ledgerlens.llm.toxicity import score_toxicity
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.tables import table_path
 
