@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,21 @@ def test_pages_are_judged_by_rules_then_links(spark):
 def test_links_without_a_scheme_count(spark):
     pages = spark.createDataFrame([("https://a.org/", '<a href="//B.org/x?u=http://c.org/"> <a href="/y">')], "url string, html string")
     assert [tuple(r) for r in host_links(pages).collect()] == [("a.org", "b.org", 1)]
+
+
+def test_groups_equal_brute_force_where_copies_have_edits_of_their_own(spark):
+    draw, base = random.Random(3), prose(0, 150).split()
+    texts = {}
+    for i in range(160):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([0, 1, 2, 3, 4, 8])):
+            words[at] = prose(1000 * i + at, 1)
+        texts[i] = " ".join(words)
+    shingles = {i: near_duplicates.shingles(pa.array([text]))[0] for i, text in texts.items()}
+    group = {i: i for i in texts}
+    alike = [(a, b) for a, b in itertools.combinations(texts, 2) if near_duplicates.aligned_similarity(shingles[a], shingles[b]) >= 0.8]
+    for _ in texts:
+        for a, b in alike:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == group and 5 < len(set(group.values())) < 100
