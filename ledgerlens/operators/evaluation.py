@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.running import sums_by_value
+
 
 def confusion_counts(df: DataFrame, label: str, predicted: F.Column) -> DataFrame:
     """Four rows (actual, predicted, row_count), zero counts included."""
@@ -48,6 +50,25 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
         F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"))
 
 
+def roc_by_group(df: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
+    """For each group and distinct score: threshold, tpr and fpr of the rule score >= threshold, and the group's ``auc``.
+
+    Running counts are split by ranges of the score, so a group of any size is spread over many tasks.
+    Rows without a score are left out, and what an empty class leaves undefined is null.
+    """
+    true = F.coalesce(F.col(label).cast("boolean"), F.lit(False))
+    counts = df.where(F.col(score).isNotNull()).groupBy(*groups, F.col(score).alias("threshold")).agg(F.count_if(true).alias("pos"), F.count_if(~true).alias("neg"))
+    points = sums_by_value(counts, groups, "threshold", ["pos", "neg"])
+    pairs = F.col("pos") * (F.col("neg_to_here") - F.col("neg") / 2)
+    totals = points.groupBy(*groups).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"), F.sum(pairs).alias("pairs"))
+    totals = totals.select(*(F.col(name).alias(f"_{name}") for name in groups), "all_pos", "all_neg", "pairs")
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in groups]
+    share = lambda kind: F.try_divide((F.col(f"all_{kind}") - F.col(f"{kind}_to_here") + F.col(kind)).cast("double"), F.col(f"all_{kind}").cast("double"))
+    joined = points.join(totals, same) if groups else points.crossJoin(F.broadcast(totals))  # one row without groups
+    return joined.select(
+        *groups, "threshold", share("pos").alias("tpr"), share("neg").alias("fpr"), F.try_divide("pairs", F.col("all_pos").cast("double") * F.col("all_neg")).alias("auc"))
+
+
 def rank_sum_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row: probability that a random positive scores above a random negative (ties count 1/2)."""
     counts = score_counts(df.filter(F.col(score).isNotNull()), label, score)

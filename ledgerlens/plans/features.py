@@ -83,14 +83,14 @@ def _fraud_feature_columns() -> list[F.Column]:
     ]
 
 
-def fraud_features_frame(t: Tables) -> DataFrame:
-    """17 supervised fraud features per txn_fact row, windows per account over its whole history."""
+def fraud_features_frame(t: Tables, *carried: str) -> DataFrame:
+    """17 supervised fraud features per txn_fact row, windows per account over its whole history; ``carried`` names input columns to keep."""
     rows = t.txn_fact.select(
         "transaction_key", "account_key", "customer_key", "transaction_timestamp", "is_international", "channel",
         "transaction_type", F.col("transaction_amount").cast("double").alias("amount"))
     feats = _supervised_fraud_features(rows, "account_key", "transaction_key", "channel", "transaction_type",
                                        current_customers(t.cust_dim), "customer_key")
-    return feats.select("transaction_key", "account_key", *_fraud_feature_columns())
+    return feats.select("transaction_key", "account_key", *carried, *_fraud_feature_columns())
 
 
 def fraud_features(spark: SparkSession, root: str) -> DataFrame:
@@ -99,9 +99,8 @@ def fraud_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_history(txn_staging: DataFrame) -> DataFrame:
-    """Raw-feed history usable for features: one row per id, timestamp and amount present."""
-    return canonical_staging(txn_staging).filter(
-        F.col("transaction_timestamp").isNotNull() & F.col("transaction_amount").isNotNull())
+    """Raw-feed history usable for features: rows with timestamp and amount, one of them per id."""
+    return canonical_staging(txn_staging.filter(F.col("transaction_timestamp").isNotNull() & F.col("transaction_amount").isNotNull()))
 
 
 def staging_features_frame(history: DataFrame, acct_dim: DataFrame, cust_dim: DataFrame) -> DataFrame:
@@ -227,7 +226,7 @@ def anomaly_features(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 # --------------------------------------------------------------------------- customer tables
 
-def _account_totals(acct: DataFrame) -> DataFrame:
+def account_totals(acct: DataFrame) -> DataFrame:
     """Per customer_key aggregates of current accounts."""
     return acct.groupBy("customer_key").agg(
         F.count("*").alias("total_accounts"),
@@ -242,7 +241,7 @@ def _account_totals(acct: DataFrame) -> DataFrame:
 def customer_analytics_frame(t: Tables, as_of: str = AS_OF) -> DataFrame:
     cust = current_customers(t.cust_dim)
     addr = t.cust_address.filter(F.col("is_primary_address")).select("cif_number", "city", "state")
-    acc = _account_totals(current_accounts(t.acct_dim)).select(
+    acc = account_totals(current_accounts(t.acct_dim)).select(
         "customer_key", "total_accounts", "total_balance", "avg_balance", "total_credit_limit")
     df = cust.join(addr, "cif_number", "left").join(acc, "customer_key", "left")
     return df.select(
@@ -260,7 +259,7 @@ def customer_features_frame(t: Tables, as_of: str = AS_OF) -> DataFrame:
     cust = current_customers(t.cust_dim)
     addr = (t.cust_address.filter(F.col("is_primary_address")).select("cif_number", "city", "state")
             .dropDuplicates())
-    acc = _account_totals(current_accounts(t.acct_dim))
+    acc = account_totals(current_accounts(t.acct_dim))
     d = F.lit(as_of).cast("date")
     df = cust.join(addr, "cif_number", "left").join(acc, "customer_key", "left")
     return df.select(
@@ -521,7 +520,9 @@ fact AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM txn_fact),
                      "LEFT JOIN current_customers c ON c.customer_key = w.customer_key")}"""
 
 FRAUD_FEATURES_STAGING_SQL = f"""
-WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE}, {CANONICAL_STAGING_CTE},
+WITH {CURRENT_CUSTOMERS_CTE}, {CURRENT_ACCOUNTS_CTE},
+usable AS (SELECT * FROM txn_staging WHERE transaction_timestamp IS NOT NULL AND transaction_amount IS NOT NULL),
+{CANONICAL_STAGING_CTE.replace("FROM txn_staging", "FROM usable")},
 hist AS (SELECT *, {_DOUBLE_AMOUNT} AS amount FROM staging
          WHERE transaction_timestamp IS NOT NULL AND transaction_amount IS NOT NULL),
 acc AS (SELECT account_number, max_by(customer_key, account_key) AS customer_key FROM current_accounts GROUP BY 1),

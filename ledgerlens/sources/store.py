@@ -62,6 +62,21 @@ def overwrite_version(df: DataFrame, path: str) -> None:
      .partitionBy("model_version").parquet(path))
 
 
+def publish(spark: SparkSession, name: str, path: str, columns: str, partition_by: str) -> None:
+    """Make the partitioned table written at ``path`` known to SQL as ``name``, with declared ``columns``.
+
+    The catalogue holds the place and the columns only: publishing again, also for
+    other inputs, replaces the entry and leaves all files where they are.  A table of that name that owns its files is not replaced.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and holds data of its own")
+        spark.sql(f"DROP TABLE {name}")
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({partition_by}) LOCATION '{place}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def append(df: DataFrame, path: str, partition_by: str | None = "model_version") -> None:
     w = df.write.mode("append")
     if partition_by:

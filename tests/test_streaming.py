@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.resolve import canonical_staging
 from ledgerlens.plans import reports
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import feed
+from tests.conftest import DATA_DIR
 
 
 def _good(spark, root):
@@ -35,22 +39,31 @@ def test_hourly_volume_stream_equals_batch_over_good_rows(spark, root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_running_account_state_equals_batch_aggregate(spark, root):
-    got = feed.running_account_state(spark, root)
-    rows = _good(spark, root).dropDuplicates(["transaction_id"])
-    want = rows.groupBy("account_number").agg(
-        F.count("*").alias("n"), F.sum("transaction_amount").alias("total"),
-        F.avg(F.col("transaction_amount").cast("double")).alias("mean"),
-        F.stddev_samp(F.col("transaction_amount").cast("double")).alias("sd"))
-    j = got.join(want, "account_number").collect()
-    assert len(j) == want.count() == got.count()
-    for r in j:
-        assert r["txn_count"] == r["n"] and r["total_amount"] == r["total"]
-        assert abs(r["mean_amount"] - r["mean"]) < 1e-6 * max(1.0, abs(r["mean"]))
-        if r["sd"] is None:
-            assert r["stddev_amount"] is None
-        else:
-            assert abs(r["stddev_amount"] - r["sd"]) < 1e-6 * max(1.0, r["sd"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_running_account_state_equals_batch_aggregate(spark, tables):
+    root = os.path.join(DATA_DIR, tables)
+    amount = F.col("transaction_amount").cast("double")
+    want = canonical_staging(_good(spark, root)).groupBy("account_number").agg(
+        F.count("*").alias("txn_count"), F.sum("transaction_amount").alias("total_amount"), F.avg(amount).alias("mean_amount"),
+        F.stddev_samp(amount).alias("stddev_amount"), F.max("transaction_timestamp").alias("last_event_time"))
+    got = {r.account_number: r for r in feed.running_account_state(spark, root).collect()}
+    assert len(got) == want.count()
+    for r in want.collect():
+        own = got[r.account_number]
+        assert (own.txn_count, own.total_amount, own.last_event_time) == (r.txn_count, r.total_amount, r.last_event_time)
+        assert own.mean_amount == pytest.approx(r.mean_amount) and own.stddev_amount == (r.stddev_amount and pytest.approx(r.stddev_amount))
+
+
+def test_a_row_sent_again_in_a_later_batch_replaces_its_amount(spark, root, tmp_path):
+    first = _good(spark, root).limit(20).cache()
+    again = first.withColumns({"record_created_ts": F.col("record_created_ts") + F.expr("interval 1 day"), "transaction_amount": F.lit(7).cast("decimal(18,2)")})
+    path = str(tmp_path / "txn_staging.parquet")
+    first.coalesce(1).write.parquet(path)
+    feed.running_account_state(spark, str(tmp_path)).collect()
+    again.coalesce(1).write.mode("append").parquet(path)
+    ids = first.select("transaction_id").distinct().count()
+    total = feed.running_account_state(spark, str(tmp_path)).agg(F.sum("txn_count"), F.sum("total_amount")).first()
+    assert tuple(total) == (ids, 7 * ids)
 
 
 def test_alerts_match_batch_filter(spark, root):
