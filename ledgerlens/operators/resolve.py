@@ -42,13 +42,17 @@ def current_accounts(acct_dim: DataFrame) -> DataFrame:
 STAGING_ORDER = ["record_created_ts", "transaction_amount", "account_number", "transaction_timestamp"]
 
 
-def canonical_staging(txn_staging: DataFrame) -> DataFrame:
-    """One row per transaction_id of the raw feed.
+def canonical_staging(txn_staging: DataFrame, *columns: str) -> DataFrame:
+    """One row per transaction_id of the raw feed; ``columns`` names those needed beside the id and the ordering ones, by default all.
+
+    Naming them keeps the others, such as long descriptions, out of the scan and the shuffle.
 
     Replays and re-sends collapse to the row with the latest
     ``record_created_ts``; further ties go to the greatest
     (transaction_amount, account_number, transaction_timestamp), nulls lowest.
     """
+    if columns:
+        txn_staging = txn_staging.select(*dict.fromkeys(["transaction_id", *STAGING_ORDER, *columns]))
     return latest_per_key(txn_staging, ["transaction_id"], STAGING_ORDER)
 
 

@@ -2,14 +2,12 @@
 
 A row's draw ``u = hash(key, seed)`` depends only on its key and the seed, so
 assignments do not change with partitioning or row order.  Stratified splits
-cut each class at its own approximate quantile of ``u`` (``percentile_approx``
-is a mergeable sketch, no class is ever gathered into one task), which keeps
-each class's train share within a rank error of 1/accuracy of the target.
+cut each class at its own exact quantile of ``u``, found without gathering a class into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,17 +18,22 @@ def uniform_draw(key: str | Column, seed: int) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float, seed: int,
-                     accuracy: int = 1_000_000) -> DataFrame:
-    """Add ``split`` ('train'/'test'): per label value, the lowest ``train_fraction`` of draws train."""
-    with_u = df.withColumn("_u", uniform_draw(key, seed))
-    cuts = with_u.groupBy(label).agg(
-        F.percentile_approx("_u", F.lit(train_fraction), accuracy).alias("_cut"), F.count("*").alias("_n"))
-    # one row per label value: a tiny frame, broadcast
-    cuts = cuts.withColumnRenamed(label, "_lab")
-    out = with_u.join(F.broadcast(cuts), with_u[label].eqNullSafe(F.col("_lab")), "left")
-    return out.withColumn("split", F.when(F.col("_u") <= F.col("_cut"), "train").otherwise("test")).drop(
-        "_u", "_cut", "_n", "_lab")
+def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float, seed: int, ranges: int = 4096) -> DataFrame:
+    """Add ``split`` ('train'/'test'): per label value, the lowest ``train_fraction`` of draws train, rounded up.
+
+    Counts per range of draws tell in which range the cut of a label lies; only its rows are then ranked.
+    """
+    drawn = df.withColumn("_u", uniform_draw(key, seed)).withColumn("_range", F.floor(F.col("_u") * ranges))
+    counts = drawn.groupBy(F.col(label).alias("_label"), "_range").agg(F.count("*").alias("_n"))
+    every = Window.partitionBy("_label")
+    before = F.coalesce(F.sum("_n").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = counts.withColumn("_wanted", F.ceil(F.sum("_n").over(every) * train_fraction) - before).where("_wanted between 1 and _n")
+    inside = drawn.select(F.col(label).alias("_own"), "_u", F.col("_range").alias("_own_range")).join(
+        F.broadcast(wanted), F.col("_own").eqNullSafe(F.col("_label")) & (F.col("_own_range") == F.col("_range")))
+    rank = F.row_number().over(Window.partitionBy("_label").orderBy("_u"))
+    cuts = inside.withColumn("_rank", rank).where("_rank = _wanted").select("_label", F.col("_u").alias("_cut"))
+    out = drawn.join(F.broadcast(cuts), drawn[label].eqNullSafe(F.col("_label")), "left")  # one cut for each label value
+    return out.withColumn("split", F.when(F.col("_u") <= F.col("_cut"), "train").otherwise("test")).drop("_u", "_range", "_cut", "_label")
 
 
 def seeded_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:

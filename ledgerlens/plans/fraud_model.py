@@ -195,8 +195,13 @@ def latest_score_per_transaction(scores: DataFrame) -> DataFrame:
     return latest_per_key(scores, ["transaction_id"], ["scored_at", "model_version", "fraud_probability"])
 
 
+def latest_score_per_key(scores: DataFrame) -> DataFrame:
+    """The latest score of every transaction; those of the conformed fact go by their key, as an id can stand for several."""
+    return latest_per_key(scores, ["transaction_id", "transaction_key"], ["scored_at", "model_version", "fraud_probability"])
+
+
 def fraud_score_kpis(spark: SparkSession, root: str) -> DataFrame:
-    s = latest_score_per_transaction(fraud_score_rows(spark, root))
+    s = latest_score_per_key(fraud_score_rows(spark, root))
     return s.agg(F.count("*").alias("scored"), F.avg("fraud_probability").alias("avg_probability"),
                  F.count_if(F.col("fraud_prediction")).alias("predicted_fraud"),
                  F.try_divide(F.count_if(F.col("fraud_prediction")).cast("double"), F.count("*").cast("double")).alias("fraud_rate"),
@@ -204,21 +209,21 @@ def fraud_score_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicted_fraud_by_day(spark: SparkSession, root: str) -> DataFrame:
-    s = latest_score_per_transaction(fraud_score_rows(spark, root))
+    s = latest_score_per_key(fraud_score_rows(spark, root))
     return (s.groupBy(F.to_date("scored_at").alias("scored_date"))
             .agg(F.count("*").alias("scored"), F.count_if(F.col("fraud_prediction")).alias("predicted_fraud"))
             .orderBy("scored_date"))
 
 
 def fraud_probability_histogram(spark: SparkSession, root: str, n_bins: int = 50) -> DataFrame:
-    s = latest_score_per_transaction(fraud_score_rows(spark, root))
+    s = latest_score_per_key(fraud_score_rows(spark, root))
     return equal_width_histogram(s, "fraud_probability", n_bins, "transaction_count")
 
 
 def high_risk_predictions(spark: SparkSession, root: str, threshold: float = 0.7, k: int = 20) -> DataFrame:
-    s = latest_score_per_transaction(fraud_score_rows(spark, root)).filter(F.col("fraud_probability") > threshold)
+    s = latest_score_per_key(fraud_score_rows(spark, root)).filter(F.col("fraud_probability") > threshold)
     top = s.orderBy(F.desc("fraud_probability"), F.asc("transaction_id")).limit(k)
-    stg = canonical_staging(Tables(spark, root).txn_staging).select(
+    stg = canonical_staging(Tables(spark, root).txn_staging, "channel_name").select(
         "transaction_id", "transaction_amount", "channel_name", "transaction_timestamp")
     return (top.join(stg, "transaction_id", "left")
             .select("transaction_id", "fraud_probability", "transaction_amount", "channel_name", "transaction_timestamp",

@@ -385,13 +385,13 @@ FROM txn_fact
 WHERE transaction_timestamp >= TIMESTAMP '2024-12-31 00:00:00' AND transaction_timestamp < TIMESTAMP '2025-01-01 00:00:00'"""
 
 
-def _staging(spark: SparkSession, root: str) -> DataFrame:
-    return canonical_staging(read_table(spark, root, "txn_staging"))
+def _staging(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return canonical_staging(read_table(spark, root, "txn_staging"), *columns)
 
 
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Raw-feed transaction count and amount per event-time hour (one row per transaction id)."""
-    s = _staging(spark, root).filter(F.col("transaction_timestamp").isNotNull())
+    s = _staging(spark, root, "transaction_amount").filter(F.col("transaction_timestamp").isNotNull())
     return (s.groupBy(F.date_trunc("hour", "transaction_timestamp").cast("timestamp_ntz").alias("hour"))
             .agg(F.count("*").alias("transaction_count"), F.sum("transaction_amount").alias("total_amount"))
             .orderBy("hour"))
@@ -405,7 +405,7 @@ FROM staging WHERE transaction_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
 def _volume_by(spark: SparkSession, root: str, key: str) -> DataFrame:
-    s = _staging(spark, root)
+    s = _staging(spark, root, key)
     return s.groupBy(key).agg(F.count("*").alias("transaction_count"), F.sum("transaction_amount").alias("total_amount"))
 
 
@@ -432,7 +432,7 @@ FROM staging GROUP BY 1"""
 
 def volume_by_international(spark: SparkSession, root: str) -> DataFrame:
     """Raw-feed volume split into international and domestic."""
-    s = _staging(spark, root)
+    s = _staging(spark, root, "is_international")
     loc = F.when(F.col("is_international"), "International").otherwise("Domestic").alias("location")
     return s.groupBy(loc).agg(F.count("*").alias("transaction_count"), F.sum("transaction_amount").alias("total_amount"),
                               F.avg(F.col("transaction_amount").cast("double")).alias("avg_amount"))
@@ -447,7 +447,7 @@ FROM staging GROUP BY 1"""
 
 def international_recent(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k newest international raw-feed transactions."""
-    s = _staging(spark, root).filter(F.col("is_international") & F.col("transaction_timestamp").isNotNull())
+    s = _staging(spark, root, "is_international", "merchant_name", "channel_name").filter(F.col("is_international") & F.col("transaction_timestamp").isNotNull())
     return (s.select("transaction_id", "account_number", "transaction_timestamp", "transaction_amount",
                      "merchant_name", "channel_name")
             .orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id")).limit(k))
@@ -462,7 +462,7 @@ ORDER BY transaction_timestamp DESC, transaction_id DESC LIMIT 20"""
 
 def top_merchants(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k merchants (as stored) with the largest raw-feed amount."""
-    s = _staging(spark, root)
+    s = _staging(spark, root, "merchant_name")
     return (s.groupBy("merchant_name").agg(F.sum("transaction_amount").alias("total"))
             .orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("merchant_name")).limit(k))
 
@@ -479,7 +479,7 @@ def recent_transactions_with_names(spark: SparkSession, root: str, k: int = 100)
     The top-k is taken first; only those k rows are joined to the dimensions.
     """
     t = Tables(spark, root)
-    s = _staging(spark, root).filter(F.col("transaction_timestamp").isNotNull())
+    s = _staging(spark, root, "transaction_type", "merchant_name", "channel_name").filter(F.col("transaction_timestamp").isNotNull())
     top = (s.select("transaction_id", "account_number", "transaction_timestamp", "transaction_type",
                     "transaction_amount", "merchant_name", "channel_name")
            .orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id")).limit(k))
