@@ -80,7 +80,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_column: str =
     items with at least ``coverage`` of their words in tiles (with two items of
     the same text, both); ``item_coverage``, the largest coverage; and
     ``contaminated``, whether there is such an item.  Items of fewer than five
-    words have no seeds and match nothing, as do null texts.
+    words have no seeds and match nothing, as do null texts.  An empty table stays empty.
     """
     found = [matcher(docs.sparkSession, block, coverage)(F.col(f"`{text_column}`")) for block in blocks(benchmark, item_id, item_text)]
     every = docs.select("*", F.array(*found).alias("__found"))
@@ -107,7 +107,9 @@ def matcher(spark: SparkSession, block: pa.Table, coverage: float):
             found = [[] for _ in range(len(part))]
             largest = np.zeros(len(part))
             if len(seeds):
-                for doc, item, in_doc, in_item in shared_seeds(part["text"], seeds, items, places, item_words * coverage):
+                for doc, item, in_doc, in_item, covered in shared_seeds(part["text"], seeds, items, places):
+                    if covered < item_words[item] * min(coverage, largest[doc]):
+                        continue  # neither enough nor more than another item's coverage
                     share = tiled_words(in_doc, in_item) / item_words[item]
                     largest[doc] = max(largest[doc], share)
                     if share >= coverage:
@@ -120,8 +122,8 @@ def matcher(spark: SparkSession, block: pa.Table, coverage: float):
     return match
 
 
-def shared_seeds(texts: pa.ChunkedArray, seeds: np.ndarray, items: np.ndarray, places: np.ndarray, needed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Document, item and the places of their common seeds, for pairs whose seeds cover the needed number of the item's words."""
+def shared_seeds(texts: pa.ChunkedArray, seeds: np.ndarray, items: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
+    """Document, item, the places of their common seeds, and how many of the item's words these cover; tiles can't cover more."""
     words = hashed_words(texts, lower=True, keep=LETTERS)
     at = np.flatnonzero(starts_within(words.offsets, SEED))
     own = sequence_hashes(words.hashes, SEED)[at]
@@ -136,8 +138,7 @@ def shared_seeds(texts: pa.ChunkedArray, seeds: np.ndarray, items: np.ndarray, p
         item, in_item, in_doc = item[order], in_item[order], in_doc[order]
         ends = np.append(np.flatnonzero(np.diff(item)) + 1, len(item))
         for first, last in zip(np.concatenate([[0], ends[:-1]]), ends):
-            if np.minimum(np.diff(in_item[first:last]), SEED).sum() + SEED >= needed[item[first]]:
-                yield int(doc_of[a]), int(item[first]), in_doc[first:last], in_item[first:last]
+            yield int(doc_of[a]), int(item[first]), in_doc[first:last], in_item[first:last], int(np.minimum(np.diff(in_item[first:last]), SEED).sum()) + SEED
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,8 @@ def test_reordered_benchmark_items_are_found(spark, docs, empty):
     found = benchmark_overlap(held, benchmark).where("contaminated").collect()
     assert [(r.doc_id, r["items"], r.item_coverage) for r in found] == [(1, [7], 1.0)]
     assert benchmark_overlap(empty, benchmark).count() == 0 and benchmark_overlap(docs, benchmark.where("false")).where("contaminated").count() == 0
+    half = benchmark_overlap(held.where("doc_id = 3"), spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[6:30]))], "item_id long, text string")).first()
+    assert (half.contaminated, half.item_coverage) == (False, 12 / 40)
     assert tiled_words(np.array([5, 6, 0]), np.array([0, 1, 6])) == 11
 
 
