@@ -1,19 +1,19 @@
 """Merkle trees over the sections, paragraphs and phrases of documents.
 
-A section is what blank lines separate, a paragraph is a line, and a phrase is
-up to eight words of a paragraph with the white space after them.  Each node's
-hash covers those of its parts, so equal roots mean equal texts, and following
-the branches that differ leads to an edit.
+A section begins at each blank line, a paragraph is a line, and a phrase begins at
+words with certain hashes, every eighth on average, so an edit moves no phrase but its own.
+
+A fingerprint is the tree as text: its root, then the hashes of all phrases, eight characters each.  A point ends a
+paragraph and a slash a section.  Equal roots mean equal texts, branches that differ lead to an
+edit, and phrases in common tell how alike two texts are, all without the texts themselves.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from base64 import urlsafe_b64encode
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 from itertools import zip_longest
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,57 +21,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exchange import partitions
+from ledgerlens.llm.words import hashed_words, slices, span_hashes, text_bytes
 from ledgerlens.sources.tables import table_path
 
-SECTION = re.compile(r"(?<=\n)(?=\n)")
-PARAGRAPH = re.compile(r"[^\n]*+\n|[^\n]++")
-PHRASE = re.compile(r"\s*+(?:\S++\s*+){1,8}|\s++")
-
-
-class Node(NamedTuple):
-    """Hash, length in characters, and parts; a phrase has none."""
-
-    hash: bytes
-    size: int
-    parts: tuple[Node, ...] = ()
-
-
-def joined(parts: list[Node]) -> Node:
-    return Node(blake2b(b"".join(part.hash for part in parts), digest_size=16).digest(), sum(part.size for part in parts), tuple(parts))
-
-
-def merkle_tree(text: str) -> Node:
-    """The tree of a text; phrases, paragraphs and sections join to the text without a gap."""
-    phrase = lambda part: Node(blake2b(part.encode(), digest_size=16).digest(), len(part))
-    return joined([joined([joined([phrase(p) for p in PHRASE.findall(line)]) for line in PARAGRAPH.findall(section)]) for section in SECTION.split(text) if section])
-
-
-def phrases(tree: Node) -> Counter:
-    """How many characters of each phrase a tree has."""
-    found: Counter = Counter()
-    for section in tree.parts:
-        for paragraph in section.parts:
-            for part in paragraph.parts:
-                found[part.hash] += part.size
-    return found
-
-
-def likeness(a: Node, b: Node) -> float:
-    """Share of both texts that lies in phrases which both have; 1 for equal texts."""
-    if a.hash == b.hash:
+#: One word in so many begins a phrase.
+PHRASE_WORDS = 8
+#: A phrase without such a word ends after so many.
+MOST_WORDS = 64
+#: Characters of a phrase's hash: 48 bits.
+WIDTH = 8
+NEW_LINE = 10
+
+
+def phrase_starts(texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Where phrases begin in the bytes of all texts; phrases join to the texts without a gap."""
+    words = hashed_words(texts)
+    lines = np.flatnonzero(words.data == NEW_LINE) + 1
+    heads = np.unique(np.concatenate([offsets[:-1], lines]))
+    line = np.searchsorted(heads, words.begin, "right")
+    first = np.diff(line, prepend=0) != 0
+    chosen = words.hashes % np.uint64(PHRASE_WORDS) == 0
+    at = np.arange(len(line))
+    since = at - np.maximum.accumulate(np.where(first | chosen, at, 0))
+    starts = np.concatenate([heads, words.begin[chosen | ((since > 0) & (since % MOST_WORDS == 0))]])
+    return np.unique(starts[starts < len(words.data)])
+
+
+def fingerprints(texts: pa.Array) -> list[str]:
+    """The tree of each text; null texts are empty."""
+    data, offsets = text_bytes(texts)
+    starts = phrase_starts(texts, offsets)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    hashes = np.frombuffer(urlsafe_b64encode(span_hashes(data, starts, ends).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()), np.uint8)
+    line_ends = data[ends - 1] == NEW_LINE
+    blank_next = np.append(data, 0)[ends] == NEW_LINE
+    blank_next &= ~np.isin(ends, offsets)
+    marks = np.where(blank_next, ord("/"), ord("."))
+    written = np.column_stack([hashes.reshape(-1, WIDTH), marks]).astype(np.uint8)
+    kept = np.ones(written.shape, bool)
+    kept[:, WIDTH] = line_ends
+    branches = written[kept].tobytes().decode()
+    places = np.append(0, np.cumsum(WIDTH + line_ends))[np.searchsorted(starts, offsets)].tolist()
+    return [f"{root(branches[a:b])}:{branches[a:b]}" for a, b in zip(places, places[1:])]
+
+
+def root(branches: str) -> str:
+    """Hash of a text's sections, each the hash of its paragraphs, each the hash of its phrases."""
+    digest = lambda part: blake2b(part, digest_size=16).digest()
+    return digest(b"".join(digest(b"".join(digest(paragraph.encode()) for paragraph in section.split("."))) for section in branches.split("/"))).hex()
+
+
+def merkle_tree(text: str) -> str:
+    """The fingerprint of one text."""
+    return fingerprints(pa.array([text], pa.string()))[0]
+
+
+def phrases(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct phrases of a text and how often it has each."""
+    plain = fingerprint.partition(":")[2].encode().translate(None, b"./")
+    return np.unique(np.frombuffer(plain, np.uint64), return_counts=True)
+
+
+def likeness(a: str, b: str) -> float:
+    """Share of both texts' phrases that both have, from their fingerprints; 1 for equal texts."""
+    if a == b:
         return 1.0
-    first, second = phrases(a), phrases(b)
-    return 2 * sum(min(size, second[part]) for part, size in first.items() if part in second) / max(1, a.size + b.size)
+    (first, n), (second, m) = phrases(a), phrases(b)
+    _, i, j = np.intersect1d(first, second, assume_unique=True, return_indices=True)
+    return float(2 * np.minimum(n[i], m[j]).sum() / (n.sum() + m.sum()))
 
 
-def first_difference(a: Node, b: Node) -> list[int]:
-    """Which section, paragraph and phrase is the first to differ; empty for equal texts."""
-    for at, (x, y) in enumerate(zip_longest(a.parts, b.parts)):
-        if x is None or y is None:
-            return [at]
-        if x.hash != y.hash:
-            return [at, *first_difference(x, y)]
-    return []
+def first_difference(a: str, b: str) -> list[int]:
+    """Which section, paragraph and phrase is the first to differ, from fingerprints; empty for equal texts."""
+    place: list[int] = []
+    a, b = a.partition(":")[2], b.partition(":")[2]
+    for mark in "/.":
+        if a == b:
+            return place
+        at, a, b = next((at, x, y) for at, (x, y) in enumerate(zip_longest(a.split(mark), b.split(mark))) if x != y)
+        place.append(at)
+        if a is None or b is None:
+            return place
+    return [*place, next(at for at in range(max(len(a), len(b)) // WIDTH + 1) if a[at * WIDTH : (at + 1) * WIDTH] != b[at * WIDTH : (at + 1) * WIDTH])]
 
 
 def edited_text(text: str, following: str) -> str:
@@ -85,7 +116,7 @@ def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     The next document has the next larger id, and after the last comes the first;
     null ids come last, and equal ids go by a hash of the text.  Null texts are
-    empty; two empty texts are equal.  Returns a row for each document: id, n_chars,
+    empty; two empty texts are equal.  Very long texts are taken one at a time.  An empty table stays empty.  Returns a row for each document: id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next, and
     ``first_edit``, the section, paragraph and phrase where the edit begins.
     """
@@ -109,21 +140,18 @@ def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     dealt = rows.withColumn("copy", F.lit(False)).union(copies)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last = None  # the document that waits for its next one
         for batch in batches:
-            out = []
-            for doc_id, text, copy in zip(*(batch[name].to_pylist() for name in ("id", "text", "copy"))):
-                tree = merkle_tree(text)
-                if last:
-                    out.append(compared(*last, text, tree))
-                last = None if copy else (doc_id, text, tree)
-            yield pa.RecordBatch.from_pylist(out, schema=arrow)
-
-    def compared(doc_id: int | None, text: str, tree: Node, following: str, next_tree: Node) -> dict:
-        edited = edited_text(text, following)
-        edited_tree = merkle_tree(edited)
-        values = (doc_id, len(text), sha256(edited.encode()).hexdigest(), tree.hash.hex(), edited_tree.hash.hex(), likeness(tree, edited_tree), likeness(tree, next_tree), first_difference(tree, edited_tree))
-        return dict(zip(arrow.names, values))
+            for part in slices(batch, "text"):
+                out = []
+                rows = list(zip(*(part[name].to_pylist() for name in ("id", "text", "copy")), fingerprints(part["text"])))
+                pairs = [(one, following) for one, following in zip([last, *rows], rows) if one and not one[2]]
+                edited = [edited_text(one[1], following[1]) for one, following in pairs]
+                for ((doc_id, text, _, tree), following), new_text, new_tree in zip(pairs, edited, fingerprints(pa.array(edited, pa.string()))):
+                    values = (doc_id, len(text), sha256(new_text.encode()).hexdigest(), tree, new_tree, likeness(tree, new_tree), likeness(tree, following[3]), first_difference(tree, new_tree))
+                    out.append(dict(zip(arrow.names, values)))
+                last = rows[-1]
+                yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
     texts, numbers = ("edited_sha256", "fingerprint", "edited_fingerprint"), ("near_edited", "near_next")
     arrow = pa.schema([(id_column, pa.int64()), ("n_chars", pa.int64()), *((n, pa.string()) for n in texts), *((n, pa.float64()) for n in numbers), ("first_edit", pa.list_(pa.int32()))])
