@@ -120,3 +120,16 @@ def test_feed_in_a_folder_of_files_in_arrival_order(spark, root, tmp_path):
 def test_changed_alert_threshold_gives_other_alerts(spark, root):
     high = _good(spark, root).where("is_international and transaction_amount > 20000").select("transaction_id").distinct().count()
     assert feed.alert_stream(spark, root, threshold=20000.0).count() == high
+
+
+def test_many_small_files_take_one_batch(spark, root, tmp_path):
+    read_table(spark, root, "txn_staging").repartition(6).write.parquet(str(tmp_path / "txn_staging.parquet"))
+    assert feed.alert_stream(spark, str(tmp_path)).count() > 0
+    written = os.path.join(feed.stream_dir(spark, str(tmp_path), "alert_stream-3000.0"), "out")
+    assert [name for name in os.listdir(written) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_velocity_state_holds_single_hours(spark, root):
+    feed.velocity_stream(spark, root)
+    hours = _good(spark, root).select("account_number", F.date_trunc("hour", "transaction_timestamp")).distinct().count()
+    assert spark.read.parquet(os.path.join(feed.stream_dir(spark, root, "velocity_stream-hours"), "out")).count() == hours
