@@ -122,3 +122,18 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     scored = df.withColumn("s", anomaly_score_udf(spark, forest)(*[F.col(c) for c in "abcd"])).toPandas()
     top = set(scored.sort_values("s", ascending=False).head(20)["id"])
     assert set(range(2000, 2010)) <= top
+
+
+def test_many_starts_of_k_means_share_their_jobs(spark):
+    from pyspark.ml.functions import array_to_vector
+    from ledgerlens.operators import clustering
+    place = F.col("id") % 3  # three groups, far apart
+    df = spark.range(300).select(array_to_vector(F.array(place * 100.0 + F.col("id") / 3000, place * -50.0)).alias("features")).cache()
+    spark.sparkContext.setJobGroup("starts", "k-means")
+    found = clustering.best_by_k(df, [2, 3], starts=25)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("starts")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 50
+    assert sorted(round(x) for x, _ in found[3].centers) == [0, 100, 200] and found[3].within_ss < found[2].within_ss
+    near = found[3].transform(df).groupBy("cluster").count().collect()
+    assert sorted(r["count"] for r in near) == [100, 100, 100]
