@@ -137,3 +137,28 @@ def test_many_starts_of_k_means_share_their_jobs(spark):
     assert sorted(round(x) for x, _ in found[3].centers) == [0, 100, 200] and found[3].within_ss < found[2].within_ss
     near = found[3].transform(df).groupBy("cluster").count().collect()
     assert sorted(r["count"] for r in near) == [100, 100, 100]
+
+
+def test_k_means_of_few_rows_in_many_partitions_takes_few_tasks(spark):
+    from pyspark.ml.functions import array_to_vector
+    from ledgerlens.operators import clustering
+    df = spark.range(0, 3000, 1, 64).select(array_to_vector(F.array(F.col("id") % 3 * 100.0, F.rand(1))).alias("features")).cache()
+    spark.sparkContext.setJobGroup("few tasks", "k-means")
+    clustering.best_of_starts(df, 3, starts=5)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [sum(tracker.getStageInfo(stage).numCompletedTasks for stage in tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup("few tasks"))]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks[-1] <= 4
+
+
+def test_sums_of_clusters_equal_those_row_by_row():
+    from ledgerlens.operators.clustering import tally
+    random = np.random.default_rng(5)
+    rows, centers = random.normal(size=(3000, 4)), random.normal(size=(6, 5, 4))
+    centers[1, 3] = centers[1, 0]  # equally near: rows go to the first
+    for own, found in zip(centers, tally(rows, centers)):
+        distance = ((rows[:, None] - own) ** 2).sum(axis=2)
+        cluster = distance.argmin(axis=1)
+        assert np.isclose(found[0], distance.min(axis=1).sum())
+        want = [[*rows[cluster == c].sum(axis=0), (cluster == c).sum()] for c in range(5)]
+        assert np.allclose(found[1:].reshape(5, -1), want)
