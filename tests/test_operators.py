@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.histogram import equal_width_histogram
 from ledgerlens.operators.iforest import anomaly_score_udf, fit_isolation_forest
 from ledgerlens.operators.resolve import canonical_staging, latest_per_key
-from ledgerlens.operators.sampling import seeded_sample, stratified_split
+from ledgerlens.operators.sampling import dealt_for_training, seeded_sample, stratified_split
 from ledgerlens.operators.velocity import RangeAgg, velocity_windows
 
 
@@ -91,6 +91,12 @@ def test_seeded_sample_exact_size_and_reproducible(spark):
     assert len({r[0] for r in seeded_sample(df, "key", 5000, 5).collect()}) == 3000
 
 
+def test_training_rows_are_dealt_over_the_tasks_that_run_at_once(spark):
+    at_once = spark.sparkContext.defaultParallelism
+    for rows, partitions in ((0, 1), (90_000, 1), (250_000, min(3, at_once)), (400_000 * at_once, at_once), (1_000_000 * at_once, 2 * at_once)):
+        assert dealt_for_training(spark.range(rows)).rdd.getNumPartitions() == partitions
+
+
 def test_histogram_matches_numpy_and_sums(spark):
     vals = [float(v) for v in np.random.default_rng(1).normal(size=997)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
