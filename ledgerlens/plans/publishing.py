@@ -171,12 +171,12 @@ def permutation_importance(spark: SparkSession, root: str, seed: int = 42) -> Da
     test = stratified_split(frame, "transaction_key", "is_fraud", 0.8, seed).filter(F.col("split") == "test") \
         .withColumn("label", F.col("is_fraud").cast("double")).cache()
     n = test.count()
-    ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
-    base = ev.evaluate(model.transform(test))
+    ev = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability", labelCol="label")
+    base = ev.evaluate(fraud_model.score_features(model, test, entry["features"]))
     rows = []
     for f in entry["features"]:
         permuted = _permute_within_buckets(test, f, "transaction_key", seed, n=n)
-        auc = ev.evaluate(model.transform(permuted))
+        auc = ev.evaluate(fraud_model.score_features(model, permuted, entry["features"]))
         rows.append((f, base, auc, base - auc))
     test.unpersist()
     return spark.createDataFrame(rows, "feature string, baseline_auc double, permuted_auc double, auc_drop double") \
